@@ -166,3 +166,98 @@ def schema_drift_sync(spark: SparkSession, folder: str) -> DataFrame:
         score.groupBy("batch_month").agg(F.max(S.kind_rank(F.col("kind"))).alias("_r")), "batch_month", "left"
     ).select("batch_month", S.rank_kind(F.col("_r")).alias("score_type"))
     return S.evolve_kinds(per_month, "batch_month", "score_type")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# jobs above whose result plain SQL can state; used as independent checks.
+
+_VALID = """op IN ('upsert', 'update', 'delete', 'truncate') AND seq IS NOT NULL
+  AND (record_id IS NOT NULL OR op = 'truncate')
+  AND NOT (source_table = 'inventory' AND op = 'upsert' AND line_no IS NULL)"""
+
+_REASON = """CASE WHEN op IS NULL OR op NOT IN ('upsert', 'update', 'delete', 'truncate') THEN 'bad_op'
+       WHEN (record_id IS NULL AND op <> 'truncate') OR (source_table = 'inventory' AND op = 'upsert' AND line_no IS NULL) THEN 'missing_key'
+       WHEN seq IS NULL THEN 'missing_seq' END"""
+
+COMMITTED_CHANGES_SQL = """
+SELECT DISTINCT change_id, source_table, seq FROM change_log
+WHERE seq IS NOT NULL AND seq <= (SELECT max(seq) FROM checkpoints)
+"""
+
+ACCOUNT_HISTORY_SQL = """
+SELECT DISTINCT record_id, seq, name, status, amount, quantity, updated_at, attrs FROM change_log
+WHERE source_table = 'accounts' AND op = 'upsert' AND record_id IS NOT NULL AND seq IS NOT NULL
+"""
+
+LAST_ACCOUNT_UPSERT_SQL = """
+SELECT record_id, name, status, amount, quantity, updated_at, attrs, seq AS _seq
+FROM change_log
+WHERE source_table = 'accounts' AND op = 'upsert' AND record_id IS NOT NULL AND seq IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY seq DESC) = 1
+"""
+
+ACCOUNT_SOFT_DELETES_SQL = f"""
+WITH u AS ({LAST_ACCOUNT_UPSERT_SQL}),
+d AS (SELECT record_id, max(seq) AS d FROM change_log
+      WHERE source_table = 'accounts' AND op = 'delete' AND record_id IS NOT NULL AND seq IS NOT NULL GROUP BY record_id)
+SELECT u.record_id, u.name, u.status, u.amount, coalesce(d.d > u._seq, false) AS _deleted
+FROM u LEFT JOIN d USING (record_id)
+"""
+
+CONTACT_TRUNCATES_SQL = """
+WITH u AS (SELECT record_id, max(seq) AS u FROM change_log
+           WHERE source_table = 'contacts' AND op = 'upsert' AND record_id IS NOT NULL AND seq IS NOT NULL
+           GROUP BY record_id),
+t AS (SELECT max(seq) AS t FROM change_log WHERE source_table = 'contacts' AND op = 'truncate')
+SELECT record_id, u AS _seq, coalesce((SELECT t FROM t) > u, false) AS _deleted FROM u
+"""
+
+ACCOUNT_FIRST_SEEN_SQL = """
+SELECT record_id, min(received_at) AS first_seen_at, max(received_at) AS last_seen_at FROM change_log
+WHERE source_table = 'accounts' AND op IN ('upsert', 'update', 'delete') AND record_id IS NOT NULL AND seq IS NOT NULL
+GROUP BY record_id
+"""
+
+QUARANTINED_CHANGES_SQL = f"""
+SELECT DISTINCT change_id, source_table, op, {_REASON} AS _reason FROM change_log
+WHERE {_REASON} IS NOT NULL
+"""
+
+REJECTS_PER_REASON_SQL = f"""
+SELECT _reason, count(DISTINCT change_id) AS n FROM ({QUARANTINED_CHANGES_SQL}) GROUP BY _reason
+"""
+
+VALID_CHANGES_PER_KIND_SQL = f"""
+SELECT source_table, op, count(DISTINCT change_id) AS n FROM change_log WHERE {_VALID} GROUP BY source_table, op
+"""
+
+RUN_REPORT_SQL = f"""
+WITH t AS (SELECT DISTINCT change_id, source_table, op, committed_at, {_REASON} AS r FROM change_log)
+SELECT source_table,
+       count(*) FILTER (WHERE r IS NULL AND op = 'upsert') AS n_upsert,
+       count(*) FILTER (WHERE r IS NULL AND op = 'update') AS n_update,
+       count(*) FILTER (WHERE r IS NULL AND op = 'delete') AS n_delete,
+       count(*) FILTER (WHERE r IS NULL AND op = 'truncate') AS n_truncate,
+       count(*) FILTER (WHERE r IS NOT NULL) AS n_rejected,
+       max(committed_at) FILTER (WHERE r IS NULL) AS cursor_ts
+FROM t GROUP BY source_table
+"""
+
+NON_NULL_COLUMNS_SQL = """
+SELECT source_table, column_name, kept FROM (
+  SELECT source_table, count(name) > 0 AS name, count(status) > 0 AS status, count(amount) > 0 AS amount,
+         count(quantity) > 0 AS quantity, count(updated_at) > 0 AS updated_at, count(attrs) > 0 AS attrs
+  FROM change_log GROUP BY source_table)
+UNPIVOT (kept FOR column_name IN (name, status, amount, quantity, updated_at, attrs))
+"""
+
+INVENTORY_LINE_DELETES_SQL = """
+WITH inv AS (SELECT * FROM change_log WHERE source_table = 'inventory' AND record_id IS NOT NULL AND seq IS NOT NULL),
+u AS (SELECT record_id, line_no, seq AS u, quantity FROM inv
+      WHERE op = 'upsert' AND line_no IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY record_id, line_no ORDER BY seq DESC) = 1)
+SELECT u.record_id, u.line_no, u.quantity,
+       EXISTS (SELECT 1 FROM inv d WHERE d.op = 'delete' AND d.record_id = u.record_id
+               AND (d.line_no = u.line_no OR d.line_no IS NULL) AND d.seq > u.u) AS _deleted
+FROM u
+"""
