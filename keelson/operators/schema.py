@@ -270,16 +270,16 @@ def specs_from_catalog(columns: DataFrame) -> DataFrame:
 
 
 def table_specs(column_specs: DataFrame) -> DataFrame:
-    """One row per source table: ordered key and ordered ``name type`` columns."""
+    """One row per source table: ordered key and ordered ``name type`` columns, comma separated."""
     return column_specs.groupBy("source_system", "table_schema", "table_name").agg(
-        F.transform(
+        F.array_join(F.transform(
             F.array_sort(F.collect_list(F.when(F.col("key_position").isNotNull(), F.struct("key_position", "column_name")))),
             lambda s: s["column_name"],
-        ).alias("key"),
-        F.transform(
+        ), ", ").alias("key"),
+        F.array_join(F.transform(
             F.array_sort(F.collect_list(F.struct("ordinal_position", "column_name", "spark_type"))),
             lambda s: F.concat_ws(" ", s["column_name"], s["spark_type"]),
-        ).alias("columns"),
+        ), ", ").alias("columns"),
     )
 
 
