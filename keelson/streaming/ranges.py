@@ -16,6 +16,16 @@ from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 
+def _utc(column):
+    """Timestamps without a zone are UTC instants; give them the zone explicitly."""
+    import pyarrow as pa
+
+    t = column.type
+    if pa.types.is_timestamp(t) and t.tz is None:
+        return column.cast(pa.timestamp(t.unit, tz="UTC"))
+    return column
+
+
 class IdRangePartition(InputPartition):
     def __init__(self, lo: int, hi: int):
         self.lo, self.hi = lo, hi
@@ -95,7 +105,7 @@ class IdRangeStreamReader(DataSourceStreamReader):
         flt = (pc.field(self.id_col) >= partition.lo) & (pc.field(self.id_col) < partition.hi)
         tbl = ds.dataset(self.path, format="parquet").to_table(columns=[self.id_col, *self.columns], filter=flt)
         ids = tbl.column(self.id_col).to_pylist()
-        others = [tbl.column(c).to_pylist() for c in self.columns]
+        others = [_utc(tbl.column(c)).to_pylist() for c in self.columns]
         for i, rid in enumerate(ids):
             yield (rid, self._align_down(rid), *[col[i] for col in others])
 
