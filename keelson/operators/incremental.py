@@ -149,10 +149,11 @@ def since_parent_cursors(
     parent_cursors = (
         current_cursors(cursors)
         .filter((F.col("table_name") == table) & F.col("scope").rlike("^-?[0-9]+$"))
-        .select(F.col("scope").cast("bigint").alias(parent_col), F.col("cursor_ts").alias("_cursor"))
+        .select(F.col("scope").alias("_scope"), F.col("cursor_ts").alias("_cursor"))
     )
-    j = rows.join(parent_cursors, [parent_col], "left")
-    return j.filter(F.col("_cursor").isNull() | (F.col(time_col) > F.col("_cursor"))).drop("_cursor")
+    keyed = rows.withColumn("_scope", F.col(parent_col).cast("string"))
+    j = keyed.join(parent_cursors, ["_scope"], "left")
+    return j.filter(F.col("_cursor").isNull() | (F.col(time_col) > F.col("_cursor"))).drop("_cursor", "_scope")
 
 
 def priority_slices(df: DataFrame, col: str, now, pivot_days: int, floor_days: int, width_days: int) -> DataFrame:

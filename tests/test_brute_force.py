@@ -292,3 +292,33 @@ def test_base64_round_trip(spark, data_dir, scale):
         n = src[r["row_id"]]
         assert r["notes_b64"] == (base64.b64encode(n.encode()).decode() if n is not None else None)
         assert r["notes_back"] == n
+
+
+def py_date(raw):
+    import datetime as dt
+
+    if raw is None:
+        return None
+    s = " ".join(raw.split())
+    checks = [
+        (r"\d{4}-\d{2}-\d{2}", "%Y-%m-%d"), (r"\d{4}/\d{2}/\d{2}", "%Y/%m/%d"),
+        (r"\d{1,2}/\d{1,2}/\d{4}", "%m/%d/%Y"), (r"\d{1,2}-\d{1,2}-\d{4}", "%m-%d-%Y"),
+        (r"\d{1,2}/\d{1,2}/\d{2}", "%m/%d/%y"),
+        (r"[A-Za-z]+ \d{1,2}, \d{4}", "%B %d, %Y"), (r"[A-Za-z]+ \d{1,2} \d{4}", "%B %d %Y"),
+        (r"[A-Za-z]+ \d{1,2}, \d{4}", "%b %d, %Y"), (r"[A-Za-z]+ \d{1,2} \d{4}", "%b %d %Y"),
+    ]
+    for shape, fmt in checks:
+        if re.fullmatch(shape, s):
+            try:
+                return dt.datetime.strptime(s, fmt).date()
+            except ValueError:
+                continue
+    return None
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_invoice_dates(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    raw = {r["doc_id"]: r["invoice_date_raw"] for r in rows(invoices.invoice_field_extract(spark, folder))}
+    for r in rows(invoices.normalize_dates(spark, folder)):
+        assert r["invoice_date"] == py_date(raw[r["doc_id"]]), raw[r["doc_id"]]
