@@ -80,3 +80,18 @@ def invoice_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with no invoice number, set aside with a reason."""
     docs = D.invoice_fields(D.pdf_text(pdf_files(spark, folder)))
     return docs.filter(F.col("invoice_id").isNull()).select("doc_id", "path", F.lit("no_invoice_id").alias("_reason"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+NEW_PDF_FILES_SQL = """
+SELECT doc_id, path, modified_at, row_number() OVER (ORDER BY modified_at, path, doc_id) AS rank
+FROM invoice_texts
+WHERE suffix(path, '.pdf') AND modified_at > TIMESTAMPTZ '2024-04-01 00:00:00+00'
+"""
+
+PAGE_TEXT_SQL = """
+SELECT doc_id, array_to_string(list_transform(pages, lambda p: coalesce(p, '')), chr(10)) AS text,
+       CAST(len(pages) AS INTEGER) AS page_count
+FROM invoice_texts
+"""

@@ -98,3 +98,30 @@ def normalize_column_names(spark: SparkSession, folder: str) -> DataFrame:
     return named.join(clashes, ["source_system", "table_schema", "table_name", "normalized"]).select(
         "column_id", "normalized", "collision"
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+CUSTOMER_REGION_SQL = """
+SELECT c.c_custkey, n.n_name, r.r_name
+FROM customer c LEFT JOIN nation n ON n.n_nationkey = c.c_nationkey
+LEFT JOIN region r ON r.r_regionkey = n.n_regionkey
+"""
+
+SCORE_WITHOUT_NAN_SQL = """
+SELECT row_id, CASE WHEN isnan(score) THEN NULL ELSE score END AS score FROM source_rows
+"""
+
+DEFAULTED_COLUMNS_SQL = """
+SELECT row_id, coalesce(visits, 0) AS visits, coalesce(purchases, 0) AS purchases, coalesce(refunds, 0) AS refunds,
+       coalesce(first_name, '') AS first_name, coalesce(email, '') AS email, coalesce(phone, '') AS phone,
+       coalesce(notes, '') AS notes
+FROM source_rows
+"""
+
+COUNT_TOTALS_SQL = """
+SELECT row_id, CAST(coalesce(visits, 0) + coalesce(purchases, 0) + coalesce(refunds, 0) AS BIGINT) AS total_events,
+       coalesce(visits, 0) > 0 AS has_visits, coalesce(purchases, 0) > 0 AS has_purchases,
+       coalesce(refunds, 0) > 0 AS has_refunds
+FROM source_rows
+"""
