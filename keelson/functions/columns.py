@@ -7,8 +7,6 @@ expression, so it runs inside whole-stage generated code with no Python.
 
 from __future__ import annotations
 
-import hashlib
-import hmac
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -124,9 +122,6 @@ class TokenKey:
             "enc binary, inner_pad binary, outer_pad binary",
         )
 
-    def sign_reference(self, message: bytes) -> bytes:
-        return hmac.new(self._sign, message, hashlib.sha256).digest()
-
 
 def hmac_sha256(message: Column, inner_pad: Column, outer_pad: Column) -> Column:
     """HMAC-SHA256 from precomputed pads: ``H(outer || H(inner || m))``."""
