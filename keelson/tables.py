@@ -24,11 +24,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (``spark.checkpoint.dir``)."""
+    """The shared folder for intermediate tables.
+
+    That is the session's checkpoint folder (``spark.checkpoint.dir``) or, where none
+    is set, a folder beside the tables of its warehouse.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
