@@ -158,10 +158,12 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     placed, spans = mix_sources(docs)
     copies = spans.groupBy("source_no", "begin", "copy").agg(F.sum("words").alias("words"), F.min("skip").alias("skip"))
     taken = placed.join(copies, ["source_no", "begin"]).where("size > 0")
-    taken = taken.groupBy("doc_id", "size").agg(F.collect_list(F.struct("skip", "words")).alias("spans"))
+    taken = taken.groupBy(F.col("doc_id").alias("_doc_id"), F.col("size").alias("_taken_size")).agg(
+        F.collect_list(F.struct("skip", "words")).alias("_spans")
+    )
     same = docs.withColumn("_size", F.regexp_count("text", F.lit(WORD)).cast("long")).dropDuplicates(["doc_id", "_size"])
-    rows = same.join(taken, (same["doc_id"] == taken["doc_id"]) & (F.col("_size") == taken["size"])).drop(taken["doc_id"])
-    rows = rows.withColumn("_span", F.explode("spans"))
+    rows = same.join(taken, (F.col("doc_id") == F.col("_doc_id")) & (F.col("_size") == F.col("_taken_size")))
+    rows = rows.withColumn("_span", F.explode("_spans"))
     part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.col("_span.skip").cast("int") + 1, F.col("_span.words").cast("int")), " ")
     rows = rows.withColumn("text", F.when(F.col("_span.words") == F.col("_size"), F.col("text")).otherwise(part))
     return rows.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
