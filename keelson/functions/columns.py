@@ -39,7 +39,7 @@ def json_string_literal(c: Column) -> Column:
         )
 
     slow = F.array_join(F.transform(F.split(c, ""), one), "")
-    escaped = F.when(c.rlike("^[\\x20-\\x7e]*$"), simple).otherwise(slow)
+    escaped = F.when(c.rlike("^[\\x20-\\x7e]*\\z"), simple).otherwise(slow)
     return F.when(c.isNull(), F.lit("null")).otherwise(F.concat(F.lit('"'), escaped, F.lit('"')))
 
 

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from keelson.tables import checkpoint_root
+
 DAY_US = 86_400_000_000
 
 
@@ -90,7 +92,8 @@ def id_range_batches(df: DataFrame, col: str, step: int, start=None) -> DataFram
     is a scalar subquery, evaluated once.
     """
     lo = F.lit(start) if start is not None else df.select(F.min(col)).scalar()
-    batch_no = F.floor((F.col(col) - lo) / F.lit(step)).cast("bigint")
+    distance = F.col(col).cast("bigint") - lo
+    batch_no = F.call_function("div", distance - F.pmod(distance, F.lit(step)), F.lit(step))
     batch_lo = lo + F.lit(step) * batch_no
     return df.withColumn("batch_no", batch_no).withColumn("batch_lo", batch_lo.cast("bigint")).withColumn(
         "batch_hi", (F.col("batch_lo") + F.lit(step - 1)).cast("bigint")
@@ -120,7 +123,7 @@ def since_table_cursors(rows: DataFrame, cursors: DataFrame, table_col: str, tim
     table_cursors = current_cursors(cursors).filter(F.col("scope") == "").select(
         F.col("table_name").alias(table_col), F.col("cursor_ts").alias("_cursor")
     )
-    j = rows.join(F.broadcast(table_cursors), [table_col], "left")
+    j = rows.join(table_cursors, [table_col], "left")
     return j.filter(F.col("_cursor").isNull() | (F.col(time_col) > F.col("_cursor"))).drop("_cursor")
 
 
@@ -132,7 +135,7 @@ def backfill_new_tables(rows: DataFrame, cursors: DataFrame, table_col: str, tim
     table_cursors = current_cursors(cursors).filter(
         (F.col("scope") == "") & F.col("cursor_ts").isNotNull()
     ).select(F.col("table_name").alias(table_col), F.col("cursor_ts").alias("_cursor"))
-    j = rows.join(F.broadcast(table_cursors), [table_col], "left")
+    j = rows.join(table_cursors, [table_col], "left")
     synced = F.col("_cursor").isNotNull()
     keep = F.when(synced, F.col(time_col) > F.col("_cursor")).otherwise(F.col(time_col) >= _ts(initial))
     return j.filter(keep).withColumn("mode", F.when(synced, "resume").otherwise("backfill")).drop("_cursor")
@@ -206,12 +209,15 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", part
     tagged = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - (F.spark_partition_id().cast("bigint") * F.lit(1 << 33))
     )
+    # Range bounds are sampled anew whenever the frame is computed, so it must be computed once.
+    checkpoint_root(df.sparkSession)
+    tagged = tagged.checkpoint()
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset")
     )
     return (
-        tagged.join(F.broadcast(offsets), ["_pid"])
+        tagged.join(offsets, ["_pid"])
         .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
         .drop("_pid", "_local", "_offset")
     )

@@ -199,17 +199,31 @@ def widen_to(df: DataFrame, column: str, kind: str) -> DataFrame:
     return df.withColumn(column, F.col(column).cast(target))
 
 
+WHOLE_TYPES = ["tinyint", "smallint", "int", "bigint"]
+
+
+def common_type(a: str, b: str) -> str:
+    """The narrowest Spark type that holds values of both types, else ``string``."""
+    pair = {a, b}
+    if len(pair) == 1:
+        return a
+    if pair <= set(WHOLE_TYPES):
+        return max(pair, key=WHOLE_TYPES.index)
+    if pair <= {*WHOLE_TYPES, "float", "double"}:
+        return "double"
+    return "timestamp" if pair == {"date", "timestamp"} else "string"
+
+
 def evolve_schema(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Union a batch into a target, adding new columns and widening types.
 
-    Common columns of different types are widened along int -> long ->
-    double -> string; a column is never narrowed.
+    Common columns of different types take the narrowest type that holds both;
+    where there is none, both become text. A column is never narrowed.
     """
-    order = {"int": 0, "bigint": 1, "double": 2, "string": 3}
     t_types, b_types = dict(target.dtypes), dict(batch.dtypes)
     for c in set(t_types) & set(b_types):
         if t_types[c] != b_types[c]:
-            wide = max((t_types[c], b_types[c]), key=lambda x: order.get(x, 3))
+            wide = common_type(t_types[c], b_types[c])
             target = target.withColumn(c, F.col(c).cast(wide))
             batch = batch.withColumn(c, F.col(c).cast(wide))
     return target.unionByName(batch, allowMissingColumns=True)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keelson.operators import changes as C
 from keelson.operators import schema as S
-from keelson.tables import table
+from keelson.sources.replica import saved_state, sync_step
+from keelson.tables import table, work_dir
 
 REPLICA_COLUMNS = [
     "source_table", "record_id", "line_no", *C.VALUE_COLUMNS, "_deleted", "_seq",
@@ -25,6 +26,20 @@ def change_feed_replication(spark: SparkSession, folder: str) -> DataFrame:
     return C.apply_changes(log).select(*REPLICA_COLUMNS)
 
 
+def sync_run_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Replicate the whole feed and return the resume position saved for each table.
+
+    Rejected changes and the replica are written first; the positions, the greatest
+    valid ``seq`` of each table, are saved last.
+    """
+    log = table(spark, folder, "change_log")
+    reached = C.valid_changes(log).groupBy("source_table").agg(F.max("seq").alias("applied_seq"))
+    root = work_dir(spark, "feed-sync")
+    key = ["source_table", "record_id", "line_no"]
+    sync_step(root, change_feed_replication(spark, folder), key, reached, C.rejected_changes(log))
+    return saved_state(spark, root).cursors
+
+
 def write_replicas(replica: DataFrame, out: str) -> None:
     """Write one replica folder per source table (``<out>/<table>``)."""
     replica.write.mode("overwrite").partitionBy("source_table").parquet(out)

@@ -23,19 +23,12 @@ from keelson.sources import csv_text as CSV
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str], spec: S.TableSpec | None = None) -> DataFrame:
     """Header CSV files: the named columns read as text (missing ones NULL), then typed by ``spec``.
 
-    Quoted cells may hold commas, quotes (doubled) and line breaks; the reader
-    splits large files into parallel ranges of ``spark.sql.files.maxPartitionBytes``
-    unless a quoted cell spans lines, in which case ``multiLine`` keeps each
-    file in one task.
+    Columns are picked by each file's own header, so files may order them
+    differently. Quoted cells may hold commas, quotes (doubled) and line breaks. Empty
+    cells are NULL. Each file is read by one task.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    text = raw.select(*[F.col(f"`{c}`") if c in raw.columns else F.lit(None).cast("string").alias(c) for c in columns])
+    records = read_csv_tables(spark, path, "*")
+    text = records.select(*[F.nullif(CSV.cell(c), F.lit("")).alias(c) for c in columns])
     return S.conform(text, spec) if spec is not None else text
 
 
@@ -52,7 +45,10 @@ def read_csv_tables(spark: SparkSession, prefix: str, suffix_glob: str = "*.[cC]
         .option("pathGlobFilter", suffix_glob)
         .option("recursiveFileLookup", True)
         .load(prefix)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+        .select(
+            F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path"),
+            F.col("value").alias("content"),
+        )
         .withColumn("table_name", CSV.table_name_of(F.col("path")))
     )
     return CSV.csv_file_records(files, keep=("path", "table_name"))

@@ -30,23 +30,22 @@ def read_pages(
 
     ``fetch(x, size)`` returns the page's records, where ``x`` is the row
     offset (``mode='offset'``) or the 1-based page number (``mode='page'``).
-    Pages stop where offset plus rows reaches ``total``.
+    Pages stop where offset plus rows reaches ``total``. ``partitions`` (default: the
+    session's parallelism) bounds the requests that run at the same time.
     """
     import pandas as pd
 
     n_pages = max(1, -(-total // size)) if total > 0 else 1
-    pages = spark.range(0, n_pages, numPartitions=partitions or min(n_pages, 64)).select(
+    pages = spark.range(0, n_pages, numPartitions=min(n_pages, partitions or spark.sparkContext.defaultParallelism)).select(
         F.col("id").cast("int").alias("page_no")
     )
 
     def run(batches):
         for pdf in batches:
-            out = []
             for p in pdf["page_no"]:
                 x = int(p) * size if mode == "offset" else int(p) + 1
-                for i, rec in enumerate(fetch(x, size)):
-                    out.append(("", int(p) + 1, i, json.dumps(rec, sort_keys=True)))
-            yield pd.DataFrame(out, columns=["seed", "page_no", "pos", "record"])
+                out = [("", int(p) + 1, i, json.dumps(rec, sort_keys=True)) for i, rec in enumerate(fetch(x, size))]
+                yield pd.DataFrame(out, columns=["seed", "page_no", "pos", "record"])
 
     return pages.mapInPandas(run, PAGE_SCHEMA)
 
@@ -67,18 +66,17 @@ def fetch_per_key(
 
     def run(batches):
         for pdf in batches:
-            out = []
             for seed in pdf[seed_col]:
                 token, page, seen = None, 0, set()
                 while True:
                     records, nxt = fetch(seed, token)
                     records = list(records)
                     page += 1
-                    out.extend((str(seed), page, i, json.dumps(r, sort_keys=True)) for i, r in enumerate(records))
+                    out = [(str(seed), page, i, json.dumps(r, sort_keys=True)) for i, r in enumerate(records)]
+                    yield pd.DataFrame(out, columns=["seed", "page_no", "pos", "record"])
                     if nxt is None or not records or nxt in seen:
                         break
                     seen.add(nxt)
                     token = nxt
-            yield pd.DataFrame(out, columns=["seed", "page_no", "pos", "record"])
 
     return seeds.select(F.col(seed_col).cast("string").alias(seed_col)).mapInPandas(run, PAGE_SCHEMA)

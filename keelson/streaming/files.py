@@ -33,6 +33,20 @@ def landed_csv_stream(spark: SparkSession, landing: str, max_files_per_trigger:
     )
 
 
+def landed_row_stream(spark: SparkSession, landing: str, max_files_per_trigger: int) -> DataFrame:
+    """A stream of landed files kept as rows of Parquet files: ``path``, ``modified_at`` and ``content``.
+
+    Unlike a folder of real files, this also carries empty files and names that
+    start with ``_`` or ``.``, which Spark's file listing leaves out.
+    """
+    return (
+        spark.readStream.schema("path string, modified_at timestamp, content string")
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(landing)
+        .filter(CSV.is_csv_path(F.col("path")))
+    )
+
+
 def file_record_counts(files: DataFrame) -> DataFrame:
     """Per file: its table (name before the last ``_``) and number of data records."""
     return files.select(
@@ -43,15 +57,15 @@ def file_record_counts(files: DataFrame) -> DataFrame:
     )
 
 
-def stream_new_files(spark: SparkSession, landing: str, work: str, max_files_per_trigger: int = 4) -> DataFrame:
-    """Count the records of every CSV file landed so far, resuming after earlier runs.
+def stream_new_files(files: DataFrame, work: str) -> DataFrame:
+    """Count the records of every CSV file that a stream of files holds so far, resuming after earlier runs.
 
     Output rows are appended to ``<work>/out`` by the exactly-once file sink;
     progress is kept in ``<work>/checkpoint``. Returns everything processed.
     """
     work = work.rstrip("/")
     q = (
-        file_record_counts(landed_csv_stream(spark, landing, max_files_per_trigger))
+        file_record_counts(files)
         .writeStream.format("parquet")
         .option("path", f"{work}/out")
         .option("checkpointLocation", f"{work}/checkpoint")
@@ -61,4 +75,4 @@ def stream_new_files(spark: SparkSession, landing: str, work: str, max_files_per
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
-    return spark.read.parquet(f"{work}/out")
+    return files.sparkSession.read.parquet(f"{work}/out")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keelson.plans.replication import REPLICA_COLUMNS
-from keelson.streaming.files import stream_new_files
+from keelson.streaming.files import landed_row_stream, stream_new_files
 from keelson.streaming.ranges import stream_ranges
 from keelson.streaming.replication import replicate_stream
 from keelson.tables import table, work_dir
@@ -33,7 +33,7 @@ def cursor_range_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_file_counts(spark: SparkSession, landing: str, max_files_per_trigger: int = 4) -> DataFrame:
-    """Records per CSV file landed under ``landing`` (one folder per file id)."""
-    out = stream_new_files(spark, landing, work_dir(spark, "landed-files"), max_files_per_trigger)
+    """Records per CSV file landed as a row under ``landing``, with its id as the parent folder in its path."""
+    out = stream_new_files(landed_row_stream(spark, landing, max_files_per_trigger), work_dir(spark, "landed-files"))
     file_id = F.regexp_extract(F.col("path"), "/([0-9]+)/[^/]*$", 1).cast("bigint")
     return out.select(file_id.alias("file_id"), "table_name", "records")
