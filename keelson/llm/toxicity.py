@@ -83,18 +83,18 @@ def train(texts: list[str | None], toxic: list[int], most_features: int = 1000)
     four toxic texts and are ten times as frequent there as in clean ones. Without toxic
     texts, every text is clean.
     """
-    found = [features(text) for text in texts]
     n_toxic = sum(toxic)
-    bad = Counter(x for f, label in zip(found, toxic) if label for x in f)
-    clean = Counter(x for f, label in zip(found, toxic) if not label for x in f if x in bad)
-    odds = {x: (n / max(1, n_toxic)) / ((clean[x] + 0.5) / max(1, len(texts) - n_toxic)) for x, n in bad.items() if n >= 4}
+    bad = Counter(x for text, label in zip(texts, toxic) if label for x in features(text))
+    bad = {x: n for x, n in bad.items() if n >= 4}
+    clean = Counter(x for text, label in zip(texts, toxic) if not label for x in features(text) if x in bad)
+    odds = {x: (n / n_toxic) / ((clean[x] + 0.5) / max(1, len(texts) - n_toxic)) for x, n in bad.items()}
     told = sorted((x for x in odds if odds[x] >= 10), key=lambda x: (-bad[x], x))[:most_features]
     if not told:
         return SeverityModel({}, np.array([50.0, 50.0]))
     place = {x: k for k, x in enumerate(told)}
     x = np.zeros((len(texts), len(told)))
-    for row, f in enumerate(found):
-        x[row, [place[word] for word in f if word in place]] = 1
+    for row, text in enumerate(texts):
+        x[row, [place[word] for word in features(text) if word in place]] = 1
     label, hits = np.array(toxic), x.sum(axis=1)
     grade = np.where(label == 0, 0, np.where(hits >= np.median(hits[label == 1]), 2, 1))
     plain = (hits == 0) & (label == 0)  # clean texts without any telling feature are all alike
