@@ -7,9 +7,11 @@ Natural text repeats these parts, and each one is encoded once per worker.
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import os
 import re
+import threading
 from collections.abc import Iterable, Iterator
 from typing import Any
 
@@ -65,10 +67,27 @@ class TextEncoder:
         return [self.joined([head, *map(self.known.__getitem__, parts[1:])]) for head, parts in zip(heads, cut)]
 
 
-@functools.lru_cache(maxsize=2)
-def text_encoder(path: str, ids: bool = False) -> TextEncoder:
-    """The encoder of this worker process, kept between tasks."""
-    return TextEncoder(path, ids)
+_kept_encoder = functools.lru_cache(maxsize=2)(TextEncoder)
+_expiry: threading.Timer | None = None
+IDLE_SECONDS = 2.0
+
+
+@contextlib.contextmanager
+def text_encoder(path: str, ids: bool = False) -> Iterator[TextEncoder]:
+    """The encoder of this worker process, for one task.
+
+    It is kept for the next task and dropped when the worker has had none for
+    ``IDLE_SECONDS``, so that later stages have its memory.
+    """
+    global _expiry
+    if _expiry:
+        _expiry.cancel()
+    try:
+        yield _kept_encoder(path, ids)
+    finally:
+        _expiry = threading.Timer(IDLE_SECONDS, _kept_encoder.cache_clear)
+        _expiry.daemon = True
+        _expiry.start()
 
 
 def balanced_batches(texts: Iterable[str], chars: int = 1 << 21) -> Iterator[list[tuple[int, str]]]:

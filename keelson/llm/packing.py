@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.encoding import balanced_batches, text_encoder
+from keelson.llm.encoding import TextEncoder, balanced_batches, text_encoder
 from keelson.llm.storage import stored
 from keelson.llm.token_counts import tokenizer_path
 from keelson.tables import table
@@ -56,7 +56,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer, ids=True)
+        with text_encoder(tokenizer, ids=True) as encoder:
+            yield from pieces(encoder, batches)
+
+    def pieces(encoder: TextEncoder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         closing = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []
