@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 VALID_OPS = ("upsert", "update", "delete", "truncate")
 VALUE_COLUMNS = ("name", "status", "amount", "quantity", "updated_at", "attrs")
@@ -110,7 +110,6 @@ def summarize_changes(
         *([F.when(level == KEY, F.col(sub_key)).alias(sub_key)] if sub_key else []),
         level.alias("_level"),
         F.when(is_upsert, seq).alias("_u_max"),
-        F.when(is_upsert, seq).alias("_u_min"),
         F.when(op.isin("delete", "truncate"), seq).alias("_d_max"),
         F.when(op.isin("update", "delete"), seq).alias("_ud_max"),
         *[
@@ -134,7 +133,6 @@ def merge_summaries(
     keys = [table_col, record_id, *([sub_key] if sub_key else []), "_level"]
     return summaries.groupBy(*keys).agg(
         F.max("_u_max").alias("_u_max"),
-        F.min("_u_min").alias("_u_min"),
         F.max("_d_max").alias("_d_max"),
         F.max("_ud_max").alias("_ud_max"),
         *[F.max(f"_b_{c}").alias(f"_b_{c}") for c in value_cols],
@@ -150,36 +148,36 @@ def replica_from_summary(
 ) -> DataFrame:
     """Final rows: one per key with an upsert, ``_deleted`` and ``_seq``.
 
-    Partial-key summaries are joined to their lines on the parent key; table
-    truncate marks (one row per table, so their size is bounded by the number
-    of tables, not the data) are broadcast.
+    A window over the parent key hands partial-key summaries to their lines, so
+    the log is read in full only once. The truncate marks (one row per table)
+    need a second, narrow scan of the truncates alone.
     """
-    keys = summary.filter((F.col("_level") == KEY) & F.col("_u_max").isNotNull())
-    partial = summary.filter(F.col("_level") == PARTIAL).select(
-        F.col(table_col),
-        F.col(record_id),
-        F.col("_d_max").alias("_p_d_max"),
-        F.col("_ud_max").alias("_p_ud_max"),
-        *[F.col(f"_b_{c}").alias(f"_p_{c}") for c in value_cols],
-    )
+    rows = summary.filter(F.col("_level") != TABLE)
+    spread = {"_p_d_max": "_d_max", "_p_ud_max": "_ud_max", **{f"_p_{c}": f"_b_{c}" for c in value_cols}}
+    if sub_key:
+        lines = Window.partitionBy(table_col, record_id)
+        of_parent = {p: F.max(F.when(F.col("_level") == PARTIAL, F.col(c))).over(lines) for p, c in spread.items()}
+        rows = rows.select("*", *[value.alias(p) for p, value in of_parent.items()])
+    keys = rows.filter((F.col("_level") == KEY) & F.col("_u_max").isNotNull())
     marks = summary.filter(F.col("_level") == TABLE).select(
         F.col(table_col), F.col("_d_max").alias("_t_max")
     )
-    joined = keys.join(partial, [table_col, record_id], "left").join(F.broadcast(marks), [table_col], "left")
+    joined = keys.join(marks, [table_col], "left")
     values = [
-        F.when(F.col(f"_p_{c}.s") > F.col(f"_b_{c}.s"), F.col(f"_p_{c}.v"))
-        .otherwise(F.col(f"_b_{c}.v"))
-        .alias(c)
+        F.when(F.col(f"_p_{c}.s") > F.col(f"_b_{c}.s"), F.col(f"_p_{c}.v")).otherwise(F.col(f"_b_{c}.v")).alias(c)
+        if sub_key
+        else F.col(f"_b_{c}.v").alias(c)
         for c in value_cols
     ]
-    latest_removal = F.greatest(F.col("_d_max"), F.col("_p_d_max"), F.col("_t_max"))
+    removals = ["_d_max", "_t_max", *(["_p_d_max"] if sub_key else [])]
+    latest_removal = F.greatest(*removals)
     return joined.select(
         F.col(table_col),
         F.col(record_id),
         *([F.col(sub_key)] if sub_key else []),
         *values,
         F.coalesce(latest_removal > F.col("_u_max"), F.lit(False)).alias("_deleted"),
-        F.greatest(F.col("_u_max"), F.col("_ud_max"), F.col("_p_ud_max")).alias("_seq"),
+        F.greatest("_u_max", "_ud_max", *(["_p_ud_max"] if sub_key else [])).alias("_seq"),
     )
 
 

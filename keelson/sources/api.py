@@ -140,29 +140,29 @@ def follow_chains(responses: DataFrame, max_hops: int | None = None) -> DataFram
     """Walk each chain from its first page (a URL without a cursor parameter).
 
     One row per visited response: ``start_id, response_id, hop, seed_key``.
-    Chains advance one hop per iteration through a join with the link table
-    (one successor per response); a response already on a chain ends it, so
-    cycles terminate. Each hop's frontier is checkpointed to the session's
-    reliable checkpoint folder, so lineage stays one hop deep.
+    Links are doubled in each round: with links that span n hops, the first n
+    pages of a chain lead to its next n, so a chain of 1,000 pages takes ten
+    rounds. A response already on a chain keeps its first hop, and chains end
+    when a round adds nothing, so cycles terminate. Each round is checkpointed
+    to the session's reliable checkpoint folder.
     """
     links = page_links(responses).checkpoint()
-    starts = responses.filter(~has_cursor_param(F.col("request_url"))).select(
+    visited = responses.filter(~has_cursor_param(F.col("request_url"))).select(
         F.col("response_id").alias("start_id"), "response_id", F.lit(0).alias("hop")
-    ).checkpoint()
-    visited = starts
-    frontier = starts
-    hop = 0
-    while max_hops is None or hop < max_hops:
-        hop += 1
-        step = (
-            frontier.join(links, "response_id")
-            .select("start_id", F.col("next_id").alias("response_id"), F.lit(hop).alias("hop"))
-            .join(visited.select("start_id", "response_id"), ["start_id", "response_id"], "left_anti")
-            .checkpoint()
+    ).distinct().checkpoint()
+    span, known = 1, visited.count()
+    while max_hops is None or span <= max_hops:
+        ahead = visited.join(links, "response_id").select(
+            "start_id", F.col("next_id").alias("response_id"), (F.col("hop") + span).alias("hop")
         )
-        if step.isEmpty():
+        visited = visited.unionByName(ahead).groupBy("start_id", "response_id").agg(F.min("hop").alias("hop")).checkpoint()
+        before, known = known, visited.count()
+        if known == before:
             break
-        visited = visited.unionByName(step)
-        frontier = step
+        onward = links.select(F.col("response_id").alias("next_id"), F.col("next_id").alias("_far_id"))
+        links = links.join(onward, "next_id").select("response_id", F.col("_far_id").alias("next_id")).checkpoint()
+        span *= 2
+    if max_hops is not None:
+        visited = visited.filter(F.col("hop") <= max_hops)
     seeds = responses.select("response_id", "seed_key")
     return visited.join(seeds, "response_id").select("start_id", "response_id", F.col("hop").cast("int"), "seed_key")

@@ -25,10 +25,7 @@ def change_stream_replication(spark: SparkSession, folder: str) -> DataFrame:
 
 def cursor_range_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Source rows read as a stream of aligned 1,000-id ranges."""
-    path = f"{folder.rstrip('/')}/source_rows.parquet"
-    out = stream_ranges(
-        spark, path, "row_id bigint, range_lo bigint, updated_at timestamp", ["updated_at"], work_dir(spark, "id-ranges")
-    )
+    out = stream_ranges(table(spark, folder, "source_rows"), ["updated_at"], work_dir(spark, "id-ranges"))
     return out.select("row_id", "range_lo", "updated_at")
 
 

@@ -1,136 +1,62 @@
-"""A cursor-driven stream over aligned id ranges of a Parquet table.
-
-The stream's offset is the next id to read; each micro-batch covers whole
-ranges of ``step`` ids aligned at multiples of ``step``, ascending, up to the
-largest id present. Partitions are planned from Parquet footer statistics
-(no data is read on the driver): overlapping row-group id spans merge into
-disjoint aligned intervals, so long gaps between sparse ids cost nothing.
-Executors read each interval with Arrow predicate pushdown on the id column.
-The checkpoint records the committed offset, so a restart resumes after the
-last committed range and later, larger ids arrive as new batches.
+"""A cursor-driven stream over aligned id ranges of a table.
+
+The stream's offset is the next id to read. Its source hands out only the bounds of
+the ids that are new, whole ranges of ``step`` ids aligned at multiples of ``step``.
+Each micro-batch then reads the table itself between its bounds, with a filter that
+reaches the scan, so as many tasks read as the table has splits. The checkpoint
+records the committed offset: a restart resumes after the last committed range, and
+later, larger ids arrive as new batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 
-def _utc(column):
-    """Timestamps without a zone are UTC instants; give them the zone explicitly."""
-    import pyarrow as pa
-
-    t = column.type
-    if pa.types.is_timestamp(t) and t.tz is None:
-        return column.cast(pa.timestamp(t.unit, tz="UTC"))
-    return column
-
-
-class IdRangePartition(InputPartition):
+class IdBounds(InputPartition):
     def __init__(self, lo: int, hi: int):
         self.lo, self.hi = lo, hi
 
 
-class IdRangeStreamReader(DataSourceStreamReader):
+class IdBoundsReader(DataSourceStreamReader):
     """Offsets are ``{"next": id}``: every id below it has been read."""
 
-    def __init__(self, schema, options):
-        self.path = options["path"]
-        self.id_col = options.get("idColumn", "row_id")
-        self.columns = [c.strip() for c in options.get("columns", "").split(",") if c.strip()]
-        self.step = int(options.get("step", "1000"))
-
-    def _row_group_bounds(self) -> list[tuple[int, int]]:
-        """``(min, max)`` of the id column per row group, from Parquet footers only."""
-        import pyarrow.dataset as ds
-
-        bounds = []
-        for frag in ds.dataset(self.path, format="parquet").get_fragments():
-            meta = frag.metadata
-            idx = meta.schema.names.index(self.id_col)
-            for g in range(meta.num_row_groups):
-                st = meta.row_group(g).column(idx).statistics
-                if st is not None and st.has_min_max:
-                    bounds.append((int(st.min), int(st.max)))
-                elif meta.row_group(g).num_rows:
-                    return self._scanned_bounds()
-        return bounds
-
-    def _scanned_bounds(self) -> list[tuple[int, int]]:
-        import pyarrow.compute as pc
-        import pyarrow.dataset as ds
-
-        ids = ds.dataset(self.path, format="parquet").to_table(columns=[self.id_col]).column(self.id_col)
-        mm = pc.min_max(ids).as_py()
-        return [] if mm["min"] is None else [(int(mm["min"]), int(mm["max"]))]
-
-    def _align_down(self, v: int) -> int:
-        return (v // self.step) * self.step
+    def __init__(self, options):
+        self.first, self.until = int(options["first"]), int(options["until"])
 
     def initialOffset(self) -> dict:
-        bounds = self._row_group_bounds()
-        return {"next": self._align_down(min(b[0] for b in bounds)) if bounds else 0}
+        return {"next": self.first}
 
     def latestOffset(self) -> dict:
-        bounds = self._row_group_bounds()
-        if not bounds:
-            return self.initialOffset()
-        return {"next": self._align_down(max(b[1] for b in bounds)) + self.step}
+        return {"next": self.until}
 
     def partitions(self, start: dict, end: dict):
-        """Disjoint id intervals covering ``[start, end)``, one per run of overlapping row groups.
-
-        Intervals are aligned to ``step``, so every range lies in exactly one
-        partition, and gaps between row groups produce no partitions at all.
-        """
-        lo, hi = start["next"], end["next"]
-        spans = sorted(
-            (max(lo, self._align_down(a)), min(hi, self._align_down(b) + self.step))
-            for a, b in self._row_group_bounds()
-        )
-        merged: list[list[int]] = []
-        for a, b in spans:
-            if a >= b:
-                continue
-            if merged and a <= merged[-1][1]:
-                merged[-1][1] = max(merged[-1][1], b)
-            else:
-                merged.append([a, b])
-        return [IdRangePartition(a, b) for a, b in merged]
-
-    def read(self, partition: IdRangePartition):
-        import pyarrow.compute as pc
-        import pyarrow.dataset as ds
-
-        flt = (pc.field(self.id_col) >= partition.lo) & (pc.field(self.id_col) < partition.hi)
-        tbl = ds.dataset(self.path, format="parquet").to_table(columns=[self.id_col, *self.columns], filter=flt)
-        ids = tbl.column(self.id_col).to_pylist()
-        others = [_utc(tbl.column(c)).to_pylist() for c in self.columns]
-        for i, rid in enumerate(ids):
-            yield (rid, self._align_down(rid), *[col[i] for col in others])
+        return [IdBounds(start["next"], end["next"])]
+
+    def read(self, partition: IdBounds):
+        yield (partition.lo, partition.hi)
 
     def commit(self, end: dict) -> None:
         return None
 
 
-class IdRangeSource(DataSource):
-    """``spark.readStream.format("id_ranges")`` over a Parquet table keyed by an integer id.
+class IdBoundsSource(DataSource):
+    """``spark.readStream.format("id_bounds")``: one row per batch with the ids it covers, ``lo <= id < hi``.
 
-    Options: ``path``, ``idColumn`` (default ``row_id``), ``columns`` (other
-    columns to read, comma separated) and ``step`` (ids per range, default
-    1000). The schema must list the id,
-    ``range_lo`` and then the other columns.
+    Options: ``first`` (where a new stream starts) and ``until`` (where the ids
+    present now end), both multiples of the range size.
     """
 
     @classmethod
     def name(cls) -> str:
-        return "id_ranges"
+        return "id_bounds"
 
     def schema(self) -> str:
-        return "row_id bigint, range_lo bigint"
+        return "lo bigint, hi bigint"
 
     def streamReader(self, schema):
-        return IdRangeStreamReader(schema, self.options)
+        return IdBoundsReader(self.options)
 
 
 def register(spark: SparkSession) -> None:
@@ -140,33 +66,33 @@ def register(spark: SparkSession) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.dataSource.register(IdRangeSource)
-
-
-def stream_ranges(
-    spark: SparkSession,
-    path: str,
-    schema: str,
-    columns: list[str],
-    work: str,
-    step: int = 1000,
-    id_column: str = "row_id",
-):
-    """Read every id range available now into ``<work>/out``, resuming from ``<work>/checkpoint``."""
+    spark.dataSource.register(IdBoundsSource)
+
+
+def stream_ranges(rows: DataFrame, columns: list[str], work: str, step: int = 1000, id_column: str = "row_id") -> DataFrame:
+    """Copy every id range of ``rows`` available now to ``<work>/out``, resuming from ``<work>/checkpoint``.
+
+    Returns all rows copied so far: the id, ``range_lo`` (where its range starts) and
+    ``columns``. A batch that runs again after a failure replaces its own folder.
+    """
+    spark, work, key = rows.sparkSession, work.rstrip("/"), F.col(id_column)
+    chosen = rows.select(id_column, (key - F.pmod(key, F.lit(step))).alias("range_lo"), *columns)
+    first, last = rows.agg(F.min(id_column), F.max(id_column)).first()
+    if first is None:
+        return chosen
+
+    def copy_range(bounds: DataFrame, batch_id: int) -> None:
+        for lo, hi in bounds.collect():  # one row per batch
+            new = chosen.filter((key >= lo) & (key < hi))
+            new.write.mode("overwrite").parquet(f"{work}/out/batch={batch_id}")
+
     register(spark)
-    work = work.rstrip("/")
-    stream = (
-        spark.readStream.format("id_ranges")
-        .schema(schema)
-        .option("path", path)
-        .option("idColumn", id_column)
-        .option("columns", ",".join(columns))
-        .option("step", str(step))
-        .load()
-    )
     q = (
-        stream.writeStream.format("parquet")
-        .option("path", f"{work}/out")
+        spark.readStream.format("id_bounds")
+        .option("first", str(first // step * step))
+        .option("until", str(last // step * step + step))
+        .load()
+        .writeStream.foreachBatch(copy_range)
         .option("checkpointLocation", f"{work}/checkpoint")
         .start()
     )
@@ -176,6 +102,4 @@ def stream_ranges(
         q.stop()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
-    return spark.read.parquet(f"{work}/out")
-
-
+    return spark.read.parquet(f"{work}/out").drop("batch")

@@ -4,8 +4,7 @@ The stream's state is the change summary of :mod:`keelson.operators.changes`
 (one row per key, partial key and table). Each micro-batch merges its valid
 changes into the previous batch's summary and writes, under the batch id,
 
-* ``state/batch=<id>``: the merged summary,
-* ``replica/batch=<id>``: the replica computed from it,
+* ``state/batch=<id>``: the merged summary, from which the replica is read,
 * ``rejects/batch=<id>``: the batch's invalid rows with their reason.
 
 A batch only reads the summary of an earlier batch id, and the merge is a
@@ -13,7 +12,8 @@ A batch only reads the summary of an earlier batch id, and the merge is a
 same folders with the same rows, and a change delivered twice (in one batch
 or in two) changes nothing. Progress itself lives in the stream's checkpoint
 location. Rewriting the summary per batch costs one pass over it; a
-deployment with a table format can swap these writes for a MERGE.
+deployment with a table format can swap these writes for a MERGE. Only the
+last two summaries that a run wrote are kept.
 """
 
 from __future__ import annotations
@@ -51,6 +51,7 @@ class ChangeStreamReplicator:
 
     def __init__(self, work: str):
         self.work = work.rstrip("/")
+        self.written: list[int] = []  # batches whose summaries this run wrote and still keeps
 
     def previous_summary(self, spark: SparkSession, batch_id: int, schema: T.StructType) -> DataFrame:
         done = [b for b in finished_batches(spark, f"{self.work}/state") if b < batch_id]
@@ -64,15 +65,18 @@ class ChangeStreamReplicator:
         fresh = C.summarize_changes(C.valid_changes(batch))
         merged = C.merge_summaries(fresh.unionByName(self.previous_summary(spark, batch_id, fresh.schema)))
         merged.write.mode("overwrite").parquet(f"{self.work}/state/batch={batch_id}")
-        state = spark.read.parquet(f"{self.work}/state/batch={batch_id}")
-        C.replica_from_summary(state).write.mode("overwrite").parquet(f"{self.work}/replica/batch={batch_id}")
+        if batch_id not in self.written:
+            self.written.append(batch_id)
+        while len(self.written) > 2:
+            fs, old = _fs(spark, f"{self.work}/state/batch={self.written.pop(0)}")
+            fs.delete(old, True)
 
     def replica(self, spark: SparkSession) -> DataFrame:
         """The replica after the last finished batch."""
-        done = finished_batches(spark, f"{self.work}/replica")
+        done = finished_batches(spark, f"{self.work}/state")
         if not done:
             raise ValueError("no batch has finished yet")
-        return spark.read.parquet(f"{self.work}/replica/batch={done[-1]}")
+        return C.replica_from_summary(spark.read.parquet(f"{self.work}/state/batch={done[-1]}"))
 
     def rejects(self, spark: SparkSession) -> DataFrame:
         """Invalid rows of all batches, each delivery id once."""

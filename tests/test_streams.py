@@ -58,6 +58,10 @@ def test_rerunning_a_batch_changes_nothing(spark, sf001):
     again = canonical([r.asDict() for r in h.replica(spark).collect()], R.REPLICA_COLUMNS)
     want = canonical([r.asDict() for r in R.change_feed_replication(spark, sf001).collect()], R.REPLICA_COLUMNS)
     assert first == again == want
+    h(log.limit(0), 2)
+    h(log.limit(0), 3)
+    assert sorted(os.listdir(f"{work}/state")) == ["batch=2", "batch=3"]
+    assert canonical([r.asDict() for r in h.replica(spark).collect()], R.REPLICA_COLUMNS) == want
 
 
 def test_range_stream_resumes_without_loss_or_repeat(spark, sf001):
@@ -65,14 +69,15 @@ def test_range_stream_resumes_without_loss_or_repeat(spark, sf001):
     rows = table(spark, sf001, "source_rows").select("row_id", "updated_at")
     cut = rows.approxQuantile("row_id", [0.5], 0.0)[0]
     src = f"{root}/src"
-    rows.filter(F.col("row_id") <= cut).coalesce(1).write.parquet(f"{src}/a")
-    schema = "row_id bigint, range_lo bigint, updated_at timestamp"
-    first = stream_ranges(spark, src, schema, ["updated_at"], f"{root}/work")
+    # Files in no order of ids: every file spans all ranges.
+    rows.filter(F.col("row_id") <= cut).repartition(4).write.parquet(src)
+    first = stream_ranges(spark.read.parquet(src), ["updated_at"], f"{root}/work")
     n_first = first.count()
     # New rows with larger ids arrive after the stop; every row must appear exactly once.
     high = rows.filter(F.col("row_id") > cut).withColumn("row_id", F.col("row_id") + F.lit(10**13))
-    high.coalesce(1).write.parquet(f"{src}/b")
-    out = stream_ranges(spark, src, schema, ["updated_at"], f"{root}/work")
+    high.repartition(4).write.mode("append").parquet(src)
+    out = stream_ranges(spark.read.parquet(src), ["updated_at"], f"{root}/work")
+    assert len(os.listdir(f"{root}/work/out")) == 2
     assert n_first > 0
     assert out.count() == rows.count() == out.select("row_id").distinct().count()
     assert out.filter(F.col("range_lo") != F.floor(F.col("row_id") / 1000) * 1000).count() == 0
