@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keelson.operators import nested as N
 from keelson.sources import api as A
-from keelson.tables import table
+from keelson.sources.replica import sync_step
+from keelson.tables import table, work_dir
 
 # Lists of objects per endpoint that become child tables.
 CHILD_LISTS = {"recalls": ("products",), "products": ("ingredients", "related"), "reports": ()}
@@ -69,15 +70,22 @@ def kept_records(spark: SparkSession, folder: str, endpoint: str, by: str | None
 
 
 def api_endpoint_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Parents per endpoint after de-duplication, with their child row counts."""
-    recs = A.latest_records(A.unwrap_records(_responses(spark, folder)))
+    """Parents per endpoint after de-duplication, with their child row counts.
+
+    Unreadable bodies and records without a key are written as rejects, then the
+    parents, and at last each endpoint's cursor.
+    """
+    found = A.unwrap_records(_responses(spark, folder))
+    recs = A.latest_records(found)
     count = F.lit(0)
     for ep, lists in CHILD_LISTS.items():
         n = F.lit(0)
         for lst in lists:
             n = n + F.coalesce(F.size(A.vget(F.col("rec"), f"$.{lst}", "array<variant>")), F.lit(0))
         count = F.when(F.col("endpoint") == ep, n).otherwise(count)
-    return recs.select("endpoint", "record_key", "fetched_at", count.cast("int").alias("child_rows"))
+    parents = recs.select("endpoint", "record_key", "fetched_at", count.cast("int").alias("child_rows"))
+    rejects = A.rejected_bodies(_responses(spark, folder)).unionByName(A.keyless_records(found), allowMissingColumns=True)
+    return sync_step(work_dir(spark, "endpoint-sync"), parents, ["endpoint", "record_key"], endpoint_cursors(spark, folder), rejects)
 
 
 def endpoint_child_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -95,13 +103,14 @@ def endpoint_child_tables(spark: SparkSession, folder: str) -> dict[str, DataFra
 
 
 def endpoint_cursors(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest record date seen per endpoint, saved as its cursor."""
+    """Latest valid record date seen per endpoint, saved as its cursor."""
     recs = A.unwrap_records(_responses(spark, folder))
     date_field = {"recalls": "report_date", "products": "updated", "reports": "received_date"}
     d = F.lit(None).cast("string")
     for ep, f in date_field.items():
         d = F.when(F.col("endpoint") == ep, A.vget(F.col("rec"), f"$.{f}")).otherwise(d)
-    return recs.groupBy("endpoint").agg(F.max(d).alias("cursor"))
+    parsed = F.when(F.length(d) == 8, F.try_to_timestamp(d, F.lit("yyyyMMdd"))).otherwise(F.try_to_timestamp(d))
+    return recs.groupBy("endpoint").agg(F.max(F.when(parsed.isNotNull(), d)).alias("cursor"))
 
 
 def flatten_records(spark: SparkSession, folder: str) -> DataFrame:

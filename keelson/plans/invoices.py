@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keelson.operators import documents as D
 from keelson.operators import incremental as I
-from keelson.tables import table
+from keelson.sources.replica import sync_step
+from keelson.tables import table, work_dir
 
 
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,14 +67,20 @@ def new_files_since(spark: SparkSession, folder: str, cursor: str = "2024-04-01T
 
 
 def invoice_document_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """One upserted row per invoice number from new ``.pdf`` documents."""
+    """One upserted row per invoice number from new ``.pdf`` documents.
+
+    Documents without a number are written as rejects; the file cursor is saved last.
+    """
     docs = D.pdf_text(pdf_files(spark, folder))
     inv = D.extract_invoices(docs).filter(F.col("invoice_id").isNotNull())
     order = F.struct("modified_at", "doc_id")
     kept = inv.groupBy("invoice_id").agg(
         F.max_by(F.struct("doc_id", "invoice_date", "due_date", "total_amount", "tax_rate"), order).alias("_k")
     )
-    return kept.select("invoice_id", "_k.*")
+    reached = pdf_files(spark, folder).agg(F.max("modified_at").alias("cursor"))
+    return sync_step(
+        work_dir(spark, "invoice-sync"), kept.select("invoice_id", "_k.*"), ["invoice_id"], reached, invoice_rejects(spark, folder)
+    )
 
 
 def invoice_rejects(spark: SparkSession, folder: str) -> DataFrame:

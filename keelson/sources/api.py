@@ -38,6 +38,11 @@ def rejected_bodies(responses: DataFrame) -> DataFrame:
     return p.filter(F.col("_results").isNull()).select("response_id", "status_code", reason.alias("_reason"))
 
 
+def keyless_records(records: DataFrame) -> DataFrame:
+    """Records of :func:`unwrap_records` with neither key, by response and position."""
+    return records.filter(F.col("record_key").isNull()).select("response_id", "pos", F.lit("missing_key").alias("_reason"))
+
+
 def key_candidates(endpoint: Column, rec: Column, keys: Mapping[str, Sequence[str]] = ENDPOINT_KEYS) -> tuple[Column, Column]:
     """The primary and fallback key values of a record, chosen by endpoint."""
     primary = F.lit(None).cast("string")
@@ -75,7 +80,7 @@ def latest_records(records: DataFrame, key: Sequence[str] = ("endpoint", "record
 
     ``max_by`` is a partial aggregate: each task reduces its copies of a key
     before the shuffle, so a record repeated on many pages costs one row.
-    Records without a key are dropped (they belong with the rejects).
+    Records without a key are left out (see :func:`keyless_records`).
     """
     order = F.struct("fetched_at", "response_id", "pos")
     cols = [c for c in records.columns if c not in key]
