@@ -20,6 +20,7 @@ with a new batch by aggregating the union again.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -195,6 +196,24 @@ def active_rows(replica: DataFrame) -> DataFrame:
     return replica.filter(~F.col("_deleted")).drop("_deleted")
 
 
+def altered_rows(before: DataFrame, after: DataFrame, key: Sequence[str] = ("source_table", "record_id", "line_no")) -> DataFrame:
+    """Rows of the replica ``after`` that are new or differ from those in ``before``.
+
+    ``effect`` says what happened: ``inserted``, ``deleted``, ``restored`` or ``updated``.
+    """
+    rest = [c for c in after.columns if c not in key]
+    was = before.select(*[F.col(c).alias(f"_was_{c}") for c in key], F.struct(*rest).alias("_was"))
+    same_key = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_was_{c}")) for c in key])
+    effect = (
+        F.when(F.col("_was").isNull(), F.lit("inserted"))
+        .when(F.col("_deleted") & ~F.col("_was._deleted"), F.lit("deleted"))
+        .when(~F.col("_deleted") & F.col("_was._deleted"), F.lit("restored"))
+        .otherwise(F.lit("updated"))
+    )
+    differs = ~F.struct(*rest).eqNullSafe(F.col("_was"))
+    return after.join(was, same_key, "left").filter(differs).select(*key, effect.alias("effect"), *rest)
+
+
 def _single_table(log: DataFrame, table: str, ops: Sequence[str]) -> DataFrame:
     return log.filter(
         (F.col("source_table") == table)

@@ -136,6 +136,41 @@ def json_value_kind(variant_value: Column, raw_text: Column) -> Column:
     )
 
 
+def plain_number(text: Column) -> Column:
+    """The exact value of a JSON number in plain digits, without exponent or needless zeros.
+
+    ``1.50e1`` gives ``15``. Numbers of more than 1,000 places stay as written.
+    """
+    whole, fraction = F.regexp_extract(text, "^-?([0-9]+)", 1), F.regexp_extract(text, "\\.([0-9]+)", 1)
+    shift = F.coalesce(F.regexp_extract(text, "[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    digits, point, none = F.concat(whole, fraction), F.length(whole) + shift, F.lit(0)
+    padded = F.concat(
+        F.repeat(F.lit("0"), F.greatest(-point, none)), digits, F.repeat(F.lit("0"), F.greatest(point - F.length(digits), none))
+    )
+    cut = F.greatest(point, none)
+    left = F.regexp_replace(F.substring(padded, F.lit(1), cut), "^0+", "")
+    right = F.regexp_replace(F.substring(padded, cut + 1, F.length(padded)), "0+$", "")
+    value = F.concat(F.when(left == "", F.lit("0")).otherwise(left), F.when(right == "", F.lit("")).otherwise(F.concat(F.lit("."), right)))
+    signed = F.when(text.startswith("-") & (value != "0"), F.concat(F.lit("-"), value)).otherwise(value)
+    return F.when(F.abs(shift) > 1000, text).otherwise(signed)
+
+
+def member_text(json_col: str, name: str) -> Column:
+    """A top-level member of JSON object text as text that holds any kind of value.
+
+    Strings stay unchanged, numbers are in plain digits and other values in JSON; NULL
+    when the member is missing or null.
+    """
+    value = F.try_variant_get(F.try_parse_json(F.col(json_col)), f"$.{name}", "variant")
+    written = F.from_json(F.col(json_col), "map<string,string>")[name]
+    kind = json_value_kind(value, written)
+    return (
+        F.when(kind.isin("long", "double"), plain_number(written))
+        .when(kind == "string", F.try_variant_get(value, "$", "string"))
+        .when(kind.isNotNull(), F.to_json(value))
+    )
+
+
 def json_members(df: DataFrame, json_col: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per top-level member of each JSON object text: ``field, kind``.
 

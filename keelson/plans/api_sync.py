@@ -17,6 +17,8 @@ from keelson.tables import table, work_dir
 
 # Lists of objects per endpoint that become child tables.
 CHILD_LISTS = {"recalls": ("products",), "products": ("ingredients", "related"), "reports": ()}
+# Members of their elements, with the types they are stored as.
+CHILD_FIELDS = {"product_code": "string", "quantity": "bigint", "name": "string", "strength": "string", "url": "string"}
 
 # Typed shape of a recall record, used when flattening it into columns.
 RECALL_SCHEMA = (
@@ -70,36 +72,57 @@ def kept_records(spark: SparkSession, folder: str, endpoint: str, by: str | None
 
 
 def api_endpoint_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Parents per endpoint after de-duplication, with their child row counts.
+    """Parents per endpoint after de-duplication, with their child row counts."""
+    parents, _ = sync_endpoints(spark, folder)
+    return parents.select("endpoint", "record_key", "fetched_at", "child_rows")
 
-    Unreadable bodies and records without a key are written as rejects, then the
-    parents, and at last each endpoint's cursor.
+
+def endpoint_child_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Every element of the endpoints' lists of objects, as rows of child tables ``<endpoint>_<list>``."""
+    _, children = sync_endpoints(spark, folder)
+    return children.select("child_table", "_parent_id", "_index", *CHILD_FIELDS)
+
+
+def sync_endpoints(spark: SparkSession, folder: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parent and child tables of all endpoints, as written.
+
+    Unreadable bodies and records without a key are written first, as rejects, then the
+    parents (one table per endpoint), their children, and at last each endpoint's
+    cursor. The children of a record that arrives again replace its earlier ones.
+    ``root`` is the folder of the stored tables (default: a new one).
     """
+    root = root or work_dir(spark, "endpoint-sync")
     found = A.unwrap_records(_responses(spark, folder))
-    recs = A.latest_records(found)
-    count = F.lit(0)
-    for ep, lists in CHILD_LISTS.items():
-        n = F.lit(0)
-        for lst in lists:
-            n = n + F.coalesce(F.size(A.vget(F.col("rec"), f"$.{lst}", "array<variant>")), F.lit(0))
-        count = F.when(F.col("endpoint") == ep, n).otherwise(count)
-    parents = recs.select("endpoint", "record_key", "fetched_at", count.cast("int").alias("child_rows"))
     rejects = A.rejected_bodies(_responses(spark, folder)).unionByName(A.keyless_records(found), allowMissingColumns=True)
-    return sync_step(work_dir(spark, "endpoint-sync"), parents, ["endpoint", "record_key"], endpoint_cursors(spark, folder), rejects)
-
-
-def endpoint_child_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Child tables ``<endpoint>_<field>`` with ``_parent_id`` and ``_index``."""
-    recs = A.latest_records(A.unwrap_records(_responses(spark, folder)))
-    out = {}
-    for ep, lists in CHILD_LISTS.items():
-        parents = recs.filter(F.col("endpoint") == ep)
-        for lst in lists:
-            items = A.vget(F.col("rec"), f"$.{lst}", "array<variant>")
-            out[f"{ep}_{lst}"] = parents.select(
-                F.col("record_key").alias("_parent_id"), F.posexplode(items).alias("_index", "_value")
-            ).select("_parent_id", F.col("_index").cast("int"), N.variant_text(F.col("_value")).alias("_value"))
-    return out
+    records = A.latest_records(found).checkpoint()
+    child_rows, children = F.lit(0), None
+    for endpoint, lists in CHILD_LISTS.items():
+        if not lists:
+            continue
+        own = records.filter(F.col("endpoint") == endpoint)
+        rows = N.child_tables(own, "rec", "record_key", endpoint, dict.fromkeys(lists, {n: f"{n}:{kind}" for n, kind in CHILD_FIELDS.items()}))
+        rows = rows.withColumn("endpoint", F.lit(endpoint))
+        children = rows if children is None else children.unionByName(rows)
+        sizes = [F.coalesce(F.size(A.vget(F.col("rec"), f"$.{name}", "array<variant>")), F.lit(0)) for name in lists]
+        child_rows = F.when(F.col("endpoint") == endpoint, sum(sizes[1:], sizes[0])).otherwise(child_rows)
+    parents = records.select(
+        "endpoint", "record_key", "fetched_at", child_rows.cast("int").alias("child_rows"), F.to_json("rec").alias("record")
+    )
+    cursors = endpoint_cursors(spark, folder)
+    written = sync_step(f"{root}/parents", parents, ["endpoint", "record_key"], rejects=rejects, table_column="endpoint")
+    children = sync_step(
+        f"{root}/children", children, ["endpoint", "_parent_id"],
+        replaced=parents.withColumnRenamed("record_key", "_parent_id"), table_column="child_table",
+    )
+    sync_step(f"{root}/cursors", cursors, ["endpoint"])
+    return written, children
+
+
+def open_page_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Page requests that no readable response has answered, saved for the next run to start from."""
+    requests = A.page_requests(_responses(spark, folder))
+    still_open = requests.filter(~F.col("answered")).drop("answered")
+    return sync_step(work_dir(spark, "open-requests"), still_open, ["request_url"], replaced=requests)
 
 
 def endpoint_cursors(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,16 +71,35 @@ def invoice_document_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
     Documents without a number are written as rejects; the file cursor is saved last.
     """
-    docs = D.pdf_text(pdf_files(spark, folder))
+    reached = pdf_files(spark, folder).agg(F.max("modified_at").alias("cursor"))
+    invoices = latest_invoices(spark, folder).drop("items")
+    return sync_step(work_dir(spark, "invoice-sync"), invoices, ["invoice_id"], reached, invoice_rejects(spark, folder))
+
+
+def latest_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per invoice number, from its newest document, with the list of its ``items``."""
+    docs = D.pdf_text(pdf_files(spark, folder)).withColumn("items", D.line_items(F.col("text")))
     inv = D.extract_invoices(docs).filter(F.col("invoice_id").isNotNull())
-    order = F.struct("modified_at", "doc_id")
     kept = inv.groupBy("invoice_id").agg(
-        F.max_by(F.struct("doc_id", "invoice_date", "due_date", "total_amount", "tax_rate"), order).alias("_k")
+        F.max_by(
+            F.struct("doc_id", "invoice_date", "due_date", "total_amount", "tax_rate", "items"), F.struct("modified_at", "doc_id")
+        ).alias("_k")
     )
-    reached = pdf_files(spark, folder).agg(F.max("modified_at").alias("cursor"))
-    return sync_step(
-        work_dir(spark, "invoice-sync"), kept.select("invoice_id", "_k.*"), ["invoice_id"], reached, invoice_rejects(spark, folder)
+    return kept.select("invoice_id", "_k.*")
+
+
+def invoice_line_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed line items of every invoice, written after the invoices themselves.
+
+    The items of an invoice that is issued again replace all its earlier ones.
+    """
+    root = work_dir(spark, "invoice-items")
+    invoices = sync_step(f"{root}/invoices", latest_invoices(spark, folder), ["invoice_id"], rejects=invoice_rejects(spark, folder))
+    items = invoices.select("invoice_id", "doc_id", F.posexplode("items").alias("_at", "_item")).select(
+        "invoice_id", (F.col("_at") + 1).cast("int").alias("item_no"), "doc_id", "_item.*"
     )
+    reached = pdf_files(spark, folder).agg(F.max("modified_at").alias("cursor"))
+    return sync_step(f"{root}/items", items, ["invoice_id"], reached, replaced=invoices)
 
 
 def invoice_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keelson.operators import changes as C
 from keelson.operators import schema as S
+from keelson.operators.nested import pack_json
+from keelson.operators.versions import row_versions
 from keelson.sources.replica import saved_state, sync_step
 from keelson.tables import table, work_dir
 
@@ -40,6 +42,59 @@ def sync_run_state(spark: SparkSession, folder: str) -> DataFrame:
     return saved_state(spark, root).cursors
 
 
+def stored_replica_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that the changes since the last checkpoint alter in the stored replica, and how.
+
+    The stored table holds the summary per key from which the replica is read, so a
+    batch is merged without the older changes. The batch's rejects are written first, the
+    new resume position last.
+    """
+    log = table(spark, folder, "change_log")
+    root, key = work_dir(spark, "stored-replica"), ["source_table", "record_id", "line_no", "_level"]
+    mark = table(spark, folder, "checkpoints").agg(F.max("seq").alias("seq"))
+    stored_part = F.coalesce(F.col("seq") <= F.lit(mark.first()["seq"]).cast("bigint"), F.lit(False))
+    before = sync_step(root, C.summarize_changes(C.valid_changes(log.filter(stored_part))), key, mark)
+    batch = log.filter(~stored_part)
+    merged = C.merge_summaries(before.unionByName(C.summarize_changes(C.valid_changes(batch))))
+    reached = C.valid_changes(log).agg(F.max("seq").alias("seq"))
+    after = sync_step(root, merged, key, reached, C.rejected_changes(batch))
+    return C.altered_rows(C.replica_from_summary(before), C.replica_from_summary(after))
+
+
+def replica_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every replicated row with the changes that began and ended it.
+
+    Written as one history table per source table, after the changes set aside.
+    """
+    log = table(spark, folder, "change_log")
+    key = ["source_table", "record_id", "line_no", "valid_from_seq"]
+    versions = row_versions(log)
+    history = sync_step(
+        work_dir(spark, "version-history"), versions, key, rejects=C.rejected_changes(log), table_column="source_table"
+    )
+    return history.select(*versions.columns)
+
+
+def evolving_attributes_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's JSON attributes as columns of a stored table.
+
+    Scores drift from whole numbers to fractions to text. They are stored as exact text
+    from the start, so a wider kind never rewrites or loses a value; the kinds seen so
+    far are saved beside the table.
+    """
+    accounts = change_feed_replication(spark, folder).filter(F.col("source_table") == "accounts")
+    member = lambda name, kind: F.try_variant_get(F.try_parse_json("attrs"), f"$.{name}", kind)
+    rows = accounts.select(
+        "record_id",
+        S.member_text("attrs", "score").alias("score"),
+        member("tier", "string").alias("tier"),
+        pack_json(member("tags", "variant")).alias("tags"),
+        pack_json(member("geo", "variant")).alias("geo"),
+        "_deleted",
+    )
+    return sync_step(work_dir(spark, "account-attributes"), rows, ["record_id"], S.infer_columns(accounts, "attrs"))
+
+
 def write_replicas(replica: DataFrame, out: str) -> None:
     """Write one replica folder per source table (``<out>/<table>``)."""
     replica.write.mode("overwrite").partitionBy("source_table").parquet(out)
@@ -61,8 +116,9 @@ def resume_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_mode_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Every upserted state of each account, keyed by record and version (seq)."""
-    return C.keep_history(table(spark, folder, "change_log"), "accounts")
+    """Every upserted state of each account, added to a history table by record and version (seq)."""
+    states = C.keep_history(table(spark, folder, "change_log"), "accounts")
+    return sync_step(work_dir(spark, "account-history"), states, ["record_id", "seq"])
 
 
 def upsert_rows(spark: SparkSession, folder: str) -> DataFrame:

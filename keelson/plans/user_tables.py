@@ -19,7 +19,8 @@ from keelson.operators import changes as C
 from keelson.operators import incremental as I
 from keelson.operators import schema as S
 from keelson.plans import landing
-from keelson.tables import table
+from keelson.sources.replica import saved_state, sync_step
+from keelson.tables import table, work_dir
 
 
 @dataclass(frozen=True)
@@ -35,20 +36,26 @@ class TableDefinition:
     order: tuple[str, ...] = field(default_factory=tuple)
 
 
-def sync_table(spark: SparkSession, folder: str, d: TableDefinition, cursors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New rows of one table upserted by key, and its advanced whole-table cursor."""
+def sync_table(spark: SparkSession, folder: str, d: TableDefinition, cursors: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Upsert a table's new rows into its stored replica under ``root``, then save its cursor; returns both.
+
+    Without a stored replica every row is new, whatever the cursors say. Rows without a
+    cursor value are read by every run.
+    """
+    stored = saved_state(spark, f"{root}/{d.name}")
     rows = d.source(spark, folder)
-    if d.cursor_column:
-        cur = I.current_cursors(cursors).filter((F.col("table_name") == d.name) & (F.col("scope") == ""))
-        c = cur.select(F.max("cursor_ts")).scalar()
-        rows = rows.filter(c.isNull() | (F.col(d.cursor_column) > c))
+    if stored.cursors is not None:
+        cursors = stored.cursors
+        if d.cursor_column:
+            c = cursors.select(F.max("cursor_ts")).scalar()
+            rows = rows.filter(c.isNull() | (F.col(d.cursor_column) > c) | F.col(d.cursor_column).isNull())
     if d.transform is not None:
         rows = d.transform(rows)
     if d.spec is not None:
         rows = S.conform(rows, d.spec)
     order = list(d.order or ([d.cursor_column] if d.cursor_column else list(d.key)))
     others = [c for c in rows.columns if c not in d.key]
-    replica = (
+    new = (
         rows.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in d.key]))
         .groupBy(*d.key)
         .agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_r"))
@@ -63,16 +70,20 @@ def sync_table(spark: SparkSession, folder: str, d: TableDefinition, cursors: Da
         new_cursor = I.advance_cursors(saved, batch)
     else:
         new_cursor = spark.createDataFrame([(d.name, "", None, None)], "table_name string, scope string, cursor_ts timestamp, tie_id bigint")
-    return replica, new_cursor
+    replica = sync_step(f"{root}/{d.name}", new, d.key, new_cursor)
+    return replica, saved_state(spark, f"{root}/{d.name}").cursors
 
 
 def sync_tables(
-    spark: SparkSession, folder: str, definitions: Sequence[TableDefinition], cursors: DataFrame
+    spark: SparkSession, folder: str, definitions: Sequence[TableDefinition], cursors: DataFrame, root: str | None = None
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Run every definition; returns ``{name: replica}`` and the new cursors."""
-    replicas, new = {}, None
+    """Run every definition; returns ``{name: replica}`` and the new cursors.
+
+    ``root`` is the folder of the stored replicas (default: a new one).
+    """
+    root, replicas, new = root or work_dir(spark, "user-tables"), {}, None
     for d in definitions:
-        replica, cur = sync_table(spark, folder, d, cursors)
+        replica, cur = sync_table(spark, folder, d, cursors, root)
         replicas[d.name] = replica
         new = cur if new is None else new.unionByName(cur)
     return replicas, new

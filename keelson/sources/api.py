@@ -126,6 +126,33 @@ def paged_scan_plan(responses: DataFrame) -> DataFrame:
     return firsts.select("response_id", F.explode(offsets).alias("skip"), "endpoint", "seed_key")
 
 
+def page_requests(responses: DataFrame) -> DataFrame:
+    """One row per page URL that was requested or that a readable body links to.
+
+    ``answered`` tells whether any readable response came; ``attempts`` counts the
+    responses. ``last_status``, ``endpoint`` and ``seed_key`` are those of the latest
+    response or, for a URL never requested, of the latest one that links to it (with a
+    NULL status).
+    """
+    readable = F.col("_results").isNotNull()
+    asked = F.struct(
+        F.col("request_url").alias("url"), F.lit(True).alias("is_response"), readable.alias("answered"), F.col("status_code").alias("status")
+    )
+    linked = F.struct(
+        F.when(readable, vget(F.col("_doc"), "$.next_page_url")).alias("url"), F.lit(False).alias("is_response"),
+        F.lit(False).alias("answered"), F.lit(None).cast("int").alias("status"),
+    )
+    rows = parse_bodies(responses).select("response_id", "fetched_at", "endpoint", "seed_key", F.inline(F.array(asked, linked)))
+    latest = F.max_by(F.struct("endpoint", "seed_key", "status"), F.struct("is_response", "fetched_at", "response_id"))
+    known = rows.filter(F.col("url") != "").groupBy("url").agg(
+        latest.alias("_last"), F.count(F.when(F.col("is_response"), 1)).alias("attempts"), F.max("answered").alias("answered")
+    )
+    return known.select(
+        F.col("url").alias("request_url"), "_last.endpoint", "_last.seed_key", "attempts",
+        F.col("_last.status").cast("int").alias("last_status"), "answered",
+    )
+
+
 def page_links(responses: DataFrame) -> DataFrame:
     """Each response's successor: the response whose URL equals its ``next_page_url``.
 

@@ -9,12 +9,15 @@ again and gets the same replica.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 
 @dataclass
@@ -36,28 +39,49 @@ def saved_state(spark: SparkSession, root: str) -> SavedState:
         last = None
     if last is None:
         return SavedState(0, None, None)
-    return SavedState(last["run"], spark.read.parquet(last["replica"]), spark.read.parquet(last["cursors"]))
+    schema = StructType.fromJson(json.loads(last["columns"]))
+    cursors = spark.read.parquet(last["cursors"]) if last["cursors"] else None
+    return SavedState(last["run"], spark.read.schema(schema).parquet(last["replica"]), cursors)
 
 
-def merge_batch(stored: DataFrame | None, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Stored rows without those that the batch replaces, and the batch (one row per key)."""
+def merge_batch(stored: DataFrame | None, batch: DataFrame, key: Sequence[str], replaced: DataFrame | None = None) -> DataFrame:
+    """Stored rows without those that the batch replaces, and the batch.
+
+    The batch replaces the stored rows whose ``key`` it holds or, where given, those
+    whose ``key`` the frame ``replaced`` holds. NULLs in a key equal each other.
+    """
     if stored is None:
         return batch
-    return stored.join(batch.select(*key), list(key), "left_anti").unionByName(batch, allowMissingColumns=True)
+    gone = (batch if replaced is None else replaced).select(*[F.col(c).alias(f"_gone_{c}") for c in key])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_gone_{c}")) for c in key])
+    return stored.join(gone, same, "left_anti").unionByName(batch, allowMissingColumns=True)
 
 
-def sync_step(root: str, batch: DataFrame, key: Sequence[str], cursors: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
+def sync_step(
+    root: str,
+    batch: DataFrame,
+    key: Sequence[str],
+    cursors: DataFrame | None = None,
+    rejects: DataFrame | None = None,
+    replaced: DataFrame | None = None,
+    table_column: str | None = None,
+) -> DataFrame:
     """Upsert ``batch`` by ``key`` into the replica under ``root``, then save ``cursors``.
 
-    Returns the replica as written.
+    ``replaced`` names the keys whose stored rows go, where these are not just the
+    batch's own (see :func:`merge_batch`). With ``table_column``, the replica is one
+    table folder per value of that column. Returns the replica as written.
     """
     spark = batch.sparkSession
     before = saved_state(spark, root)
     own = f"{root}/run-{before.run + 1}-{uuid.uuid4().hex[:8]}"
     if rejects is not None:
         rejects.write.parquet(f"{own}/rejects")
-    merge_batch(before.replica, batch, key).write.parquet(f"{own}/replica")
-    cursors.write.parquet(f"{own}/cursors")
-    state = [(before.run + 1, f"{own}/replica", f"{own}/cursors")]
-    spark.createDataFrame(state, "run long, replica string, cursors string").coalesce(1).write.mode("append").parquet(f"{root}/state")
-    return spark.read.parquet(f"{own}/replica")
+    merged = merge_batch(before.replica, batch, key, replaced)
+    merged.write.parquet(f"{own}/replica", partitionBy=table_column)
+    if cursors is not None:
+        cursors.write.parquet(f"{own}/cursors")
+    state = [(before.run + 1, f"{own}/replica", merged.schema.json(), f"{own}/cursors" if cursors is not None else None)]
+    state = spark.createDataFrame(state, "run long, replica string, columns string, cursors string")
+    state.coalesce(1).write.mode("append").parquet(f"{root}/state")
+    return spark.read.schema(merged.schema).parquet(f"{own}/replica")
