@@ -142,7 +142,7 @@ def flatten_records(spark: SparkSession, folder: str) -> DataFrame:
     typed = recs.select(
         F.col("record_key").alias("recall_key"), F.try_variant_get(F.col("rec"), "$", RECALL_SCHEMA).alias("r")
     ).select("recall_key", "r.*")
-    flat = N.flatten(typed)
+    flat = N.flatten(typed, max_items={"products": 3})
     cols = [F.col(c) if c in flat.columns else F.lit(None).alias(c) for c in FLAT_RECALL_COLUMNS]
     out = flat.select(*cols)
     types = {c: ("bigint" if c.endswith(("quantity", "injured", "reports")) else "string") for c in FLAT_RECALL_COLUMNS}

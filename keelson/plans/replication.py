@@ -163,11 +163,18 @@ def first_seen_tracking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_reload_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Accounts replica reloaded from a full snapshot of the source table."""
+    """Accounts replica reloaded from a full snapshot of the source table.
+
+    The stored replica is first marked as truncated, so a run that stops before the
+    snapshot is written leaves no row that looks live but may be gone.
+    """
     target = change_feed_replication(spark, folder).filter(F.col("source_table") == "accounts")
     snapshot = table(spark, folder, "source_rows").select(F.col("row_id").alias("record_id"), "status")
     out = C.reload_snapshot(target.select("record_id", "status"), snapshot, "record_id", ["status"])
-    return out.select("record_id", "in_snapshot", "_deleted", "status")
+    root, columns = work_dir(spark, "snapshot-reload"), ["record_id", "in_snapshot", "_deleted", "status"]
+    truncated = target.withColumns({"in_snapshot": F.lit(False), "_deleted": F.lit(True)}).select(*columns)
+    sync_step(root, truncated, ["record_id"])
+    return sync_step(root, out.select(*columns), ["record_id"])
 
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
