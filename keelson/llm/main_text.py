@@ -42,15 +42,17 @@ LETTERS = re.compile(r"[^\W\d_]+")
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, characters in links, heading, region) of each block that markup does not drop.
+    """Collects (text, characters in links, heading, part) of each block that markup does not drop.
 
-    Regions: 2 inside an article, 1 inside the main element, 0 elsewhere.
+    Each article and main element is a part of its own, without the parts inside it;
+    part 0 is the rest of the page.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool, int]] = []  # tag, and what held outside it
-        self.dropped, self.link, self.region = 0, False, 0  # dropped: 1 by a form only, 2 for good
+        self.open: list[tuple[str, int, bool, bool, int]] = []  # tag, and what held outside it
+        self.dropped, self.link, self.article, self.part = 0, False, False, 0  # dropped: 1 by a form only, 2 for good
+        self.marked = [False]  # whether markup presents the part as main text
         self.blocks: list[tuple[str, int, bool, int]] = []
         self.text: list[str] = []
         self.linked, self.heading = 0, False
@@ -58,14 +60,14 @@ class _Blocks(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self.linked, self.heading, self.region))
+            self.blocks.append((text, self.linked, self.heading, self.part))
         self.text, self.linked, self.heading = [], 0, False
 
     def leave(self, tag: str, through_containers: bool) -> None:
         for k in range(len(self.open) - 1, -1, -1):
             name = self.open[k][0]
             if name == tag:
-                _, self.dropped, self.link, self.region = self.open[k]
+                _, self.dropped, self.link, self.article, self.part = self.open[k]
                 del self.open[k:]
                 return
             if name in CONTAINERS and not through_containers:
@@ -83,17 +85,19 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        self.open.append((tag, self.dropped, self.link, self.region))
+        self.open.append((tag, self.dropped, self.link, self.article, self.part))
         self.link |= tag == "a"
         self.heading |= tag in HEADINGS
         names, role = self._names(attrs)
         if tag in ("article", "main") or role == "main":
             if self.dropped == 1:
                 self.dropped = 0
-            self.region = max(self.region, 2 if tag == "article" else 1)
+            self.article |= tag == "article"
+            self.part = len(self.marked)
+            self.marked.append(True)
             if names & COMMENTS:
                 self.dropped = 2
-        elif tag in DROPPED or role in DROPPED_ROLES or (tag == "header" and self.region < 2):
+        elif tag in DROPPED or role in DROPPED_ROLES or (tag == "header" and not self.article):
             self.dropped = 2
         elif tag not in ("html", "body") and names & DROPPED_NAMES:
             self.dropped = 2
@@ -126,18 +130,18 @@ class _Blocks(HTMLParser):
                 self.linked += len(data)
 
 
-def _first_label(text: str, linked: int, heading: bool, region: int) -> bool | None:
+def _first_label(text: str, linked: int, heading: bool, marked: bool) -> bool | None:
     """Whether a block is main text, or None if it is too short or too unclear to tell."""
     if linked > len(text) / 2:
-        return None if region else False
-    if region and heading:
+        return None if marked else False
+    if marked and heading:
         return True
     words = LETTERS.findall(text.lower())
     common = sum(word in COMMON for word in words)
     if len(text) >= 80:
         if common >= 0.1 * len(words):
             return True
-        return None if region else False
+        return None if marked else False
     return None
 
 
@@ -145,18 +149,25 @@ def main_text(html: str | None) -> str:
     """Main text of a page: its blocks in page order, an empty line between two of them.
 
     Character references are decoded and white space within a block becomes one space.
-    If the page marks an article (or else a main element), only that is considered, and
-    undecided blocks in it are kept unless both neighbours are not. A NULL or empty page
-    gives an empty text.
+    All blocks of the page are judged, since text may stand beside an article as well as
+    in it. Undecided blocks follow their neighbours in the same part of the page, and
+    those of an article or main element are kept if nothing there speaks against it. A
+    NULL or empty page gives an empty text.
     """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    region = max((block[3] for block in parser.blocks), default=0)
-    blocks = [block for block in parser.blocks if block[3] == region]
-    labels = [_first_label(*block) for block in blocks]
-    return "\n\n".join(block[0] for block, good in zip(blocks, _second_labels(labels, region > 0)) if good)
+    good = [False] * len(parser.blocks)
+    parts: dict[int, list[int]] = {}
+    for k, block in enumerate(parser.blocks):
+        parts.setdefault(block[3], []).append(k)
+    for part, places in parts.items():
+        marked = parser.marked[part]
+        labels = [_first_label(*parser.blocks[k][:3], marked) for k in places]
+        for k, label in zip(places, _second_labels(labels, marked)):
+            good[k] = label
+    return "\n\n".join(block[0] for block, kept in zip(parser.blocks, good) if kept)
 
 
 def _second_labels(labels: list[bool | None], edge: bool) -> list[bool]:

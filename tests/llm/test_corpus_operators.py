@@ -109,6 +109,18 @@ def test_main_text_keeps_the_article_only():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+#: Made-up paragraphs for the page tests.
+PROSE = "This is the first part of the text, and it is long enough to be judged by the words that are in it."
+MORE = "The second part of the text follows on from the first, and it is as long as that one was to the reader."
+
+
+@pytest.mark.parametrize("tag", ["main", "div"])
+def test_main_text_beside_a_small_article_is_kept(tag):
+    page = f"<body><{tag}><p>{PROSE}</p><article><h3>Other news</h3></article><p>Yes.</p><p>{MORE}</p></{tag}>"
+    text = main_text.main_text(page).split("\n\n")
+    assert [block for block in text if block != "Other news"] == [PROSE, "Yes.", MORE]
+
+
 def test_token_counts_and_pieces_equal_the_tokenizer(docs, texts):
     from tokenizers import Tokenizer
 
