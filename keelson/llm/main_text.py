@@ -3,7 +3,7 @@
 Markup that says what it is (navigation, footers, forms, adverts, comments) settles its
 blocks. A first pass judges the others by length, link density and the share of common
 words. Short or unclear blocks stay undecided, and a second pass gives them the label of
-their nearest decided neighbours.
+their decided neighbours. A heading is kept if anything under it is.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ CONTAINERS = set(
 )
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption figcaption pre address summary hr legend".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements whose words follow no common language: code, quotations in another language, figures.
+QUOTED = {"pre", "blockquote", "table"}
 #: Elements that never hold main text.
 DROPPED = set("head nav footer aside script style noscript template select button textarea iframe object svg canvas dialog".split())
 DROPPED_ROLES = set("navigation banner complementary contentinfo search form dialog alert alertdialog menu menubar".split())
@@ -41,8 +44,18 @@ COMMON = frozenset(COMMON_WORDS)
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
+class _Block(NamedTuple):
+    text: str
+    linked: int  # characters in links
+    heading: int  # 1 to 6, or 0
+    quoted: bool
+    part: int
+    words: int
+    common: int
+
+
 class _Blocks(HTMLParser):
-    """Collects (text, characters in links, heading, part) of each block that markup does not drop.
+    """Collects each block that markup does not drop.
 
     Each article and main element is a part of its own, without the parts inside it;
     part 0 is the rest of the page.
@@ -50,24 +63,28 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool, bool, int]] = []  # tag, and what held outside it
+        self.open: list[tuple[str, int, bool, bool, bool, int]] = []  # tag, and what held outside it
         self.dropped, self.link, self.article, self.part = 0, False, False, 0  # dropped: 1 by a form only, 2 for good
+        self.quoted = False
         self.marked = [False]  # whether markup presents the part as main text
-        self.blocks: list[tuple[str, int, bool, int]] = []
+        self.blocks: list[_Block] = []
         self.text: list[str] = []
-        self.linked, self.heading = 0, False
+        self.linked, self.heading = 0, 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self.linked, self.heading, self.part))
-        self.text, self.linked, self.heading = [], 0, False
+            words = LETTERS.findall(text.lower())
+            common = sum(word in COMMON for word in words)
+            self.blocks.append(_Block(text, self.linked, self.heading, self.quoted, self.part, len(words), common))
+            self.heading = 0
+        self.text, self.linked = [], 0
 
     def leave(self, tag: str, through_containers: bool) -> None:
         for k in range(len(self.open) - 1, -1, -1):
             name = self.open[k][0]
             if name == tag:
-                _, self.dropped, self.link, self.article, self.part = self.open[k]
+                _, self.dropped, self.link, self.quoted, self.article, self.part = self.open[k]
                 del self.open[k:]
                 return
             if name in CONTAINERS and not through_containers:
@@ -85,9 +102,11 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        self.open.append((tag, self.dropped, self.link, self.article, self.part))
+        self.open.append((tag, self.dropped, self.link, self.quoted, self.article, self.part))
         self.link |= tag == "a"
-        self.heading |= tag in HEADINGS
+        self.quoted |= tag in QUOTED
+        if tag in HEADINGS:
+            self.heading = int(tag[1])
         names, role = self._names(attrs)
         if tag in ("article", "main") or role == "main":
             if self.dropped == 1:
@@ -130,19 +149,25 @@ class _Blocks(HTMLParser):
                 self.linked += len(data)
 
 
-def _first_label(text: str, linked: int, heading: bool, marked: bool) -> bool | None:
-    """Whether a block is main text, or None if it is too short or too unclear to tell."""
-    if linked > len(text) / 2:
-        return None if marked else False
-    if marked and heading:
+def _first_label(block: _Block, marked: bool, usual: float) -> bool | None:
+    """Whether a block is main text, or None if it is too short or too unclear to tell.
+
+    ``usual`` is the share of common words on the whole page. It lowers the share asked
+    for where the page's language has few of the listed words or none. Where markup
+    presents a block as main text, only a lack of common words that chance does not
+    explain (three standard deviations) speaks against it.
+    """
+    if block.heading:
+        return None
+    if block.linked > len(block.text) / 2:
+        return False
+    if len(block.text) < 80:
+        return None
+    least = min(0.1, usual / 2)
+    if block.common >= least * block.words:
         return True
-    words = LETTERS.findall(text.lower())
-    common = sum(word in COMMON for word in words)
-    if len(text) >= 80:
-        if common >= 0.1 * len(words):
-            return True
-        return None if marked else False
-    return None
+    expected = usual * block.words
+    return None if marked and (block.quoted or block.common >= expected - 3 * expected**0.5) else False
 
 
 def main_text(html: str | None) -> str:
@@ -151,27 +176,47 @@ def main_text(html: str | None) -> str:
     Character references are decoded and white space within a block becomes one space.
     All blocks of the page are judged, since text may stand beside an article as well as
     in it. Undecided blocks follow their neighbours in the same part of the page, and
-    those of an article or main element are kept if nothing there speaks against it. A
-    NULL or empty page gives an empty text.
+    those of an article or main element are kept unless both neighbours are not. A NULL
+    or empty page gives an empty text.
     """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    good = [False] * len(parser.blocks)
+    blocks = parser.blocks
+    unlinked = [block for block in blocks if block.linked <= len(block.text) / 2]
+    usual = sum(block.common for block in unlinked) / max(1, sum(block.words for block in unlinked))
+    good = [False] * len(blocks)
     parts: dict[int, list[int]] = {}
-    for k, block in enumerate(parser.blocks):
-        parts.setdefault(block[3], []).append(k)
+    for k, block in enumerate(blocks):
+        parts.setdefault(block.part, []).append(k)
     for part, places in parts.items():
         marked = parser.marked[part]
-        labels = [_first_label(*parser.blocks[k][:3], marked) for k in places]
+        labels = [_first_label(blocks[k], marked, usual) for k in places]
         for k, label in zip(places, _second_labels(labels, marked)):
             good[k] = label
-    return "\n\n".join(block[0] for block, kept in zip(parser.blocks, good) if kept)
+    return "\n\n".join(block.text for block, kept in zip(blocks, _with_headings(blocks, good)) if kept)
+
+
+def _with_headings(blocks: list[_Block], good: list[bool]) -> list[bool]:
+    """Keeps a heading if a block is kept before the next heading of its level or above; one with nothing under it keeps its label."""
+    out, under = list(good), [None] * 7  # by level: whether a block under such a heading is kept, None if there is none
+    for k in range(len(blocks) - 1, -1, -1):
+        level = blocks[k].heading
+        if level:
+            linked = blocks[k].linked > len(blocks[k].text) / 2
+            out[k] = good[k] and not linked if under[level] is None else under[level]
+            under[level:] = [None] * (7 - level)
+        else:
+            under = [bool(kept) or good[k] for kept in under]
+    return out
 
 
 def _second_labels(labels: list[bool | None], edge: bool) -> list[bool]:
-    """Undecided blocks take the label of the nearest decided one; the edges count as ``edge``, which also wins ties."""
+    """Undecided blocks take the label of the nearest decided one, or stay good if either neighbour is where ``edge`` is.
+
+    The edges count as ``edge``.
+    """
     before, last = [], (-1, edge)
     for k, label in enumerate(labels):
         last = (k, label) if label is not None else last
@@ -180,7 +225,8 @@ def _second_labels(labels: list[bool | None], edge: bool) -> list[bool]:
     for k in range(len(labels) - 1, -1, -1):
         following = (k, labels[k]) if labels[k] is not None else following
         (i, above), (j, below) = before[k], following
-        out.append(above if k - i < j - k else below if j - k < k - i else above if above == below else edge)
+        near = above if k - i < j - k else below if j - k < k - i else above and below
+        out.append(label if (label := labels[k]) is not None else above or below if edge else near)
     return out[::-1]
 
 

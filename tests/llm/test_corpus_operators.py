@@ -121,6 +121,22 @@ def test_main_text_beside_a_small_article_is_kept(tag):
     assert [block for block in text if block != "Other news"] == [PROSE, "Yes.", MORE]
 
 
+def test_main_text_leaves_out_link_lists_and_word_lists_inside_an_article():
+    links = "<ul><li><a href=#>One more story</a></li><li><a href=#>Another story</a></li></ul>"
+    tags = "shoes boots sandals trainers slippers heels laces soles leather suede canvas cotton wool " * 3
+    page = f"<article><h1>Title</h1><p><a href=#>Jo Doe</a></p><p>{PROSE}</p><p>Yes.</p><div>{tags}</div><pre>{tags}</pre><p>{MORE}</p><h2>Read on</h2>{links}</article>"
+    assert main_text.main_text(page).split("\n\n") == ["Title", PROSE, "Yes.", tags.strip(), MORE]
+
+
+def test_main_text_keeps_languages_without_listed_words():
+    # Made-up Finnish and Russian paragraphs.
+    finnish = "Talvella järvi jäätyy ja lapset luistelevat siellä joka päivä, kunnes kevät tulee ja jää sulaa pois."
+    russian = "Зимой озеро замерзает, и дети катаются там каждый день, пока не придёт весна и лёд не растает совсем."
+    for text in (finnish, russian):
+        for tag in ("article", "div"):
+            assert main_text.main_text(f"<{tag}><p>{text}</p><p>{text}</p></{tag}>") == f"{text}\n\n{text}"
+
+
 def test_token_counts_and_pieces_equal_the_tokenizer(docs, texts):
     from tokenizers import Tokenizer
 
