@@ -32,14 +32,16 @@ QUOTED = {"pre", "blockquote", "table"}
 #: Elements that never hold main text.
 DROPPED = set("head nav footer aside script style noscript template select button textarea iframe object svg canvas dialog".split())
 DROPPED_ROLES = set("navigation banner complementary contentinfo search form dialog alert alertdialog menu menubar".split())
-#: Words in a class or id that mark menus, adverts, notices, sidebars and reader comments.
+#: Words in a class or id that mark menus, adverts, notices, sidebars and reader comments. Headings and sections of an
+#: article can have such names by their topic ("related-work"), so there they only make the text doubtful.
 DROPPED_NAMES = set(
     "ad ads advert advertisement advertising adsense banner sponsor sponsored promo promotion sidebar widget nav navbar "
     "navigation menu breadcrumb breadcrumbs pagination pager footer comment comments disqus respond reply replies share "
     "sharing social cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription "
     "signup login related recommended masthead copyright toolbar".split()
 )
-COMMENTS = {"comment", "comments", "reply", "replies", "disqus"}
+#: A whole name that says reader comments and nothing else. Those read like main text, so only the name tells.
+COMMENTS = re.compile(r"(?<!\S)(comments?|reply|replies|disqus)([-_]+(list|area|section|thread|body|content|text|wrapper|container|box|\d+))*(?!\S)")
 COMMON = frozenset(COMMON_WORDS)
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -57,8 +59,8 @@ class _Block(NamedTuple):
 class _Blocks(HTMLParser):
     """Collects each block that markup does not drop.
 
-    Each article and main element is a part of its own, without the parts inside it;
-    part 0 is the rest of the page.
+    Each article and main element is a part of its own, without the parts inside it, and
+    so is each doubtful element in them; part 0 is the rest of the page.
     """
 
     def __init__(self) -> None:
@@ -107,32 +109,37 @@ class _Blocks(HTMLParser):
         self.quoted |= tag in QUOTED
         if tag in HEADINGS:
             self.heading = int(tag[1])
-        names, role = self._names(attrs)
+        names, role, comments = self._names(attrs)
         if tag in ("article", "main") or role == "main":
             if self.dropped == 1:
                 self.dropped = 0
             self.article |= tag == "article"
             self.part = len(self.marked)
             self.marked.append(True)
-            if names & COMMENTS:
+            if comments:
                 self.dropped = 2
         elif tag in DROPPED or role in DROPPED_ROLES or (tag == "header" and not self.article):
             self.dropped = 2
         elif tag not in ("html", "body") and names & DROPPED_NAMES:
-            self.dropped = 2
+            if self.part == 0 or (comments and tag not in HEADINGS):
+                self.dropped = 2
+            else:
+                self.part = len(self.marked)
+                self.marked.append(False)
         elif tag == "form":
             self.dropped = max(self.dropped, 1)
 
     @staticmethod
-    def _names(attrs: list[tuple[str, str | None]]) -> tuple[set[str], str]:
-        names, role = set(), ""
+    def _names(attrs: list[tuple[str, str | None]]) -> tuple[set[str], str, bool]:
+        names, role, comments = set(), "", False
         for key, value in attrs:
             if key in ("class", "id") and value:
                 value = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower()
                 names.update(re.split(r"[^a-z]+", re.sub(r"\b(has|with|no)[-_]+[a-z]+", "", value)))
+                comments |= COMMENTS.search(value) is not None
             elif key == "role" and value:
                 role = value.lower()
-        return names, role
+        return names, role, comments
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -176,8 +183,9 @@ def main_text(html: str | None) -> str:
     Character references are decoded and white space within a block becomes one space.
     All blocks of the page are judged, since text may stand beside an article as well as
     in it. Undecided blocks follow their neighbours in the same part of the page, and
-    those of an article or main element are kept unless both neighbours are not. A NULL
-    or empty page gives an empty text.
+    those of an article or main element are kept unless both neighbours are not. Inside
+    these, an element named like a menu or an advert keeps what reads like main text. A
+    NULL or empty page gives an empty text.
     """
     parser = _Blocks()
     parser.feed(html or "")
@@ -193,7 +201,8 @@ def main_text(html: str | None) -> str:
     for part, places in parts.items():
         marked = parser.marked[part]
         labels = [_first_label(blocks[k], marked, usual) for k in places]
-        for k, label in zip(places, _second_labels(labels, marked)):
+        trusted = marked or (part > 0 and True in labels)  # a doubtful element with main text in it is one section of it
+        for k, label in zip(places, _second_labels(labels, trusted)):
             good[k] = label
     return "\n\n".join(block.text for block, kept in zip(blocks, _with_headings(blocks, good)) if kept)
 
@@ -213,9 +222,10 @@ def _with_headings(blocks: list[_Block], good: list[bool]) -> list[bool]:
 
 
 def _second_labels(labels: list[bool | None], edge: bool) -> list[bool]:
-    """Undecided blocks take the label of the nearest decided one, or stay good if either neighbour is where ``edge`` is.
+    """Labels for undecided blocks from the decided ones before and after; the edges count as ``edge``.
 
-    The edges count as ``edge``.
+    If ``edge`` is true, one good neighbour is enough. Otherwise the nearest one decides,
+    and between two equally near ones both must be good.
     """
     before, last = [], (-1, edge)
     for k, label in enumerate(labels):

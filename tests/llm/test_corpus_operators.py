@@ -128,6 +128,15 @@ def test_main_text_leaves_out_link_lists_and_word_lists_inside_an_article():
     assert main_text.main_text(page).split("\n\n") == ["Title", PROSE, "Yes.", tags.strip(), MORE]
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_main_text_judges_named_sections_of_an_article_by_their_text(tag):
+    page = f"""<{tag}><h1>Title</h1><section id="related-work"><h2>Related work</h2><p>{PROSE}</p><p>Yes.</p></section>
+      <h2 id="social-impact">Social impact</h2><div id="notice-period">{MORE}</div><h2 id="comments-on-law">On law</h2><p>{PROSE}</p>
+      <div class="share">Share this</div><div class="related"><h3>Read on</h3><a href=#>Another story</a></div>
+      <div id="comments"><p>{MORE}</p></div></{tag}>"""
+    assert main_text.main_text(page).split("\n\n") == ["Title", "Related work", PROSE, "Yes.", "Social impact", MORE, "On law", PROSE]
+
+
 def test_main_text_keeps_languages_without_listed_words():
     # Made-up Finnish and Russian paragraphs.
     finnish = "Talvella järvi jäätyy ja lapset luistelevat siellä joka päivä, kunnes kevät tulee ja jää sulaa pois."
