@@ -31,6 +31,27 @@ def test_read_csv_named_columns_typed(spark):
     assert rows["x2"].name == 'say "hi"' and rows["x2"].created_at is None
 
 
+def test_read_csv_splits_large_files_and_keeps_cells_that_span_lines(spark):
+    d = tempfile.mkdtemp(prefix="keelson-csvl-")
+    # Made-up rows: one long file, and small ones with odd names, headers and cells.
+    _write(f"{d}/long.csv", "id,name\n" + "".join(f'{k},"n, {k}"\n' for k in range(50_000)))
+    _write(f"{d}/x/a b+[1].csv", '\ufeffname,more,id\r\n"two\nlines",5" pipe,a\r\n\r\n"say ""hi""",,b\r\n')
+    _write(f"{d}/head.csv", '"a\nb",id\nx,c\n')
+    _write(f"{d}/other.csv", "city\nOslo\n")
+    _write(f"{d}/empty.csv", "")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        rows = read_csv(spark, d, ["id", "name"]).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    long = [r for r in rows if r.id and r.id.isdigit()]
+    assert sorted((int(r.id), r.name) for r in long) == [(k, f"n, {k}") for k in range(50_000)]
+    assert len({r.task for r in long}) > 3
+    rest = {(r.id, r.name) for r in rows if not (r.id and r.id.isdigit())}
+    assert rest == {("a", "two\nlines"), ("b", 'say "hi"'), ("c", None), (None, None)} and len(rows) == 50_004
+
+
 def test_read_csv_tables_keeps_each_header(spark):
     d = tempfile.mkdtemp(prefix="keelson-csvt-")
     _write(f"{d}/x/stores_1.csv", "store_code,city\r\nS1,Oslo\r\n\r\nS2,Rome\r\n")
