@@ -98,14 +98,14 @@ def votes(statistics: DataFrame) -> DataFrame:
     return statistics
 
 
-def estimate_reliability(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100, least: float = 20) -> tuple[float, list[dict[int, float]]]:
+def estimate_reliability(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100) -> tuple[float, list[dict[int, float]]]:
     """Prior log odds of good quality, and per rule the log odds that each vote adds.
 
     ``patterns`` holds each combination of votes with its number of documents; there
     are at most three to the power of the number of rules. Documents with a bad vote
-    start as probably bad. Rules count as better than chance: a vote for bad always
-    lowers the odds at least ``least``-fold, and a vote for good never lowers them. Each
-    count is smoothed by one half.
+    start as probably bad. No rule counts as worse than chance: a vote for bad never
+    raises the odds, and a vote for good never lowers them. Each count is smoothed by one
+    half.
     """
     good = [0.1 if 0 in vote else 0.9 for vote, _ in patterns]
     prior, weights = 0.0, [{} for _ in RULES]
@@ -118,7 +118,7 @@ def estimate_reliability(patterns: list[tuple[tuple[int, ...], int]], rounds: in
                 with_good = sum(g * n for g, (vote, n) in zip(good, patterns) if vote[k] == value) + 0.5
                 with_bad = sum((1 - g) * n for g, (vote, n) in zip(good, patterns) if vote[k] == value) + 0.5
                 weights[k][value] = math.log(with_good / (n_good + 1)) - math.log(with_bad / (n_bad + 1))
-            weights[k][0] = min(weights[k][0], -math.log(least))
+            weights[k][0] = min(weights[k][0], 0.0)
             weights[k][1] = max(weights[k][1], 0.0)
         odds = [prior + sum(w[v] for w, v in zip(weights, vote)) for vote, _ in patterns]
         good = [1 / (1 + math.exp(-max(-50.0, min(50.0, x)))) for x in odds]

@@ -229,6 +229,15 @@ def test_quality_counts_and_votes(docs, texts):
     assert odds[0] > 0 > max(odds[1:])
 
 
+def test_a_rule_that_votes_bad_on_good_texts_too_loses_its_weight():
+    # Three rules agree on 200 bad texts; the first one votes bad on a tenth of all texts, good or bad.
+    good, bad = (-1, 1, 1, 1, -1, -1), (-1, 0, 0, 0, -1, -1)
+    patterns = [(good, 720), ((0, *good[1:]), 80), (bad, 180), ((0, *bad[1:]), 20)]
+    prior, weights = quality_votes.estimate_reliability(patterns)
+    assert -0.1 < weights[0][0] <= 0 and all(w[0] < -3 for w in weights[1:4])
+    assert prior + sum(w[v] for w, v in zip(weights, patterns[1][0])) > 0
+
+
 def test_empty_tables_give_no_rows(no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.DEFAULT_TOKENIZER)
     for frame in (
