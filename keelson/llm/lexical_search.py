@@ -120,7 +120,7 @@ def _search_block(k: int):
     return run
 
 
-def search(docs: DataFrame, queries: DataFrame, k: int = 20, docs_per_block: int = 20_000) -> DataFrame:
+def search(docs: DataFrame, queries: DataFrame, k: int = 20, block_entries: int = 400_000) -> DataFrame:
     """The ``k`` best documents for every query: ``item_id``, ``rank`` (from 1), ``doc_id``, ``score``.
 
     ``docs`` has ``doc_id`` and ``text``, ``queries`` has ``item_id`` and ``text``; other columns are
@@ -129,15 +129,16 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 20, docs_per_block: int
     ones rank by ``doc_id``. Fewer than ``k`` documents are returned if fewer have a score above zero,
     none for a query without terms. Repeated rows count as documents, or queries, of their own. A
     document without an id counts in the statistics but is never returned; empty tables give no rows.
+    A task searches a block of documents with about ``block_entries`` query terms between them.
     """
     numbered = lambda frame, name: frame.select(F.monotonically_increasing_id().alias("row"), F.col(name).alias("id"), "text")
     asked = stored(term_counts(numbered(queries, "item_id")).where(F.col("term") != TOTALS), "query-terms")
     known = asked.select("term").distinct().select("term", F.monotonically_increasing_id().alias("term_no"))
     known = stored(known.unionByName(docs.sparkSession.createDataFrame([(TOTALS, -1)], "term string, term_no long")), "terms")
     postings = stored(term_counts(numbered(docs, "doc_id")).join(known, "term").drop("term"), "postings")
-    documents, words = postings.where("term_no = -1").agg(F.sum("tf"), F.sum("n")).first()
-    documents, words = documents or 0, words or 1
-    blocks = max(docs.sparkSession.sparkContext.defaultParallelism, -(-documents // docs_per_block))
+    total = lambda name: F.coalesce(F.sum(F.when(F.col("term_no") == -1, F.col(name))), F.lit(0))
+    documents, words, held = postings.agg(total("tf"), F.greatest(total("n"), F.lit(1)), F.count("*")).first()
+    blocks = max(docs.sparkSession.sparkContext.defaultParallelism, -(-held // block_entries))
 
     length = f"(75 + (25 * n * {documents}L) div {words}L)"
     entries = postings.where("term_no >= 0 AND id IS NOT NULL").select(

@@ -35,8 +35,8 @@ def plain_search(docs, queries, k):
     return sorted(out)
 
 
-@pytest.mark.parametrize("docs_per_block", [20_000, 10])
-def test_search_equals_a_plain_ranking(spark, docs_per_block):
+@pytest.mark.parametrize("block_entries", [400_000, 200])
+def test_search_equals_a_plain_ranking(spark, block_entries):
     # Made-up words, common and rare, with copies, ties and odd rows.
     rng = random.Random(3)
     words = ["É", "ß1", *("".join(rng.choices("abcDE", k=rng.randint(1, 4))) for _ in range(150))]
@@ -46,7 +46,7 @@ def test_search_equals_a_plain_ranking(spark, docs_per_block):
     queries = [(k, text(rng.randint(1, 40))) for k in range(25)] + [(50, docs[5][1]), (51, None), (52, "unheard"), (53, "!"), (None, "ß1 É")]
     frame = spark.createDataFrame([(*row, 1) for row in docs], "doc_id long, text string, row int").repartition(5)
     asked = spark.createDataFrame([(*row, 1) for row in queries], "item_id long, text string, term int")
-    got = [tuple(r) for r in lexical_search.search(frame, asked, 7, docs_per_block).collect()]
+    got = [tuple(r) for r in lexical_search.search(frame, asked, 7, block_entries).collect()]
     no_null = lambda rows: sorted(((-1 if r[0] is None else r[0]), *r[1:]) for r in rows)
     assert no_null(got) == no_null(plain_search(docs, [q for q in queries if q[0] is not None], 7) + plain_search(docs, queries[-1:], 7))
 
