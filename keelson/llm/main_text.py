@@ -44,6 +44,7 @@ DROPPED_NAMES = set(
 COMMENTS = re.compile(r"(?<!\S)(comments?|reply|replies|disqus)([-_]+(list|area|section|thread|body|content|text|wrapper|container|box|\d+))*(?!\S)")
 COMMON = frozenset(COMMON_WORDS)
 LETTERS = re.compile(r"[^\W\d_]+")
+SENTENCE_END = re.compile(r"[.!?…。！？।؟]")
 
 
 class _Block(NamedTuple):
@@ -73,6 +74,10 @@ class _Blocks(HTMLParser):
         self.text: list[str] = []
         self.linked, self.heading = 0, 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do, whatever it holds."""
+        return self.parse_bogus_comment(i, 0)
+
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
@@ -161,8 +166,8 @@ def _first_label(block: _Block, marked: bool, usual: float) -> bool | None:
 
     ``usual`` is the share of common words on the whole page. It lowers the share asked
     for where the page's language has few of the listed words or none. Where markup
-    presents a block as main text, only a lack of common words that chance does not
-    explain (three standard deviations) speaks against it.
+    presents a block as main text, only a list of words speaks against it: no sentence
+    ends, and fewer common words than chance explains (three standard deviations).
     """
     if block.heading:
         return None
@@ -174,7 +179,8 @@ def _first_label(block: _Block, marked: bool, usual: float) -> bool | None:
     if block.common >= least * block.words:
         return True
     expected = usual * block.words
-    return None if marked and (block.quoted or block.common >= expected - 3 * expected**0.5) else False
+    prose = block.quoted or SENTENCE_END.search(block.text) or block.common >= expected - 3 * expected**0.5
+    return None if marked and prose else False
 
 
 def main_text(html: str | None) -> str:
@@ -241,7 +247,11 @@ def _second_labels(labels: list[bool | None], edge: bool) -> list[bool]:
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``text`` of every row of ``pages``, from its whole ``html``."""
+    """``page_id``, ``url`` and ``text`` of every row of ``pages``, from its whole ``html``.
+
+    A NULL or empty page has an empty text, repeated rows are read each, an empty table
+    gives no rows, and other columns are left out.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.encoding import TextEncoder, balanced_batches, text_encoder
+from keelson.llm.encoding import balanced_batches, text_encoder
 from keelson.llm.storage import stored
 from keelson.llm.token_counts import tokenizer_path
 from keelson.tables import table
@@ -56,10 +56,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with text_encoder(tokenizer, ids=True) as encoder:
-            yield from pieces(encoder, batches)
-
-    def pieces(encoder: TextEncoder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = text_encoder(tokenizer)
         closing = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []
@@ -75,11 +72,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
                     start = end
 
             for parts in balanced_batches(text.as_py() for text in batch.column(1)):
-                for (row, _), encoded in zip(parts, encoder.values([part for _, part in parts])):
+                for row, part in parts:
                     if row != last:
                         close(last, ids)
                         last, ids = row, []
-                    ids.append(encoded)
+                    ids.append(encoder.ids(part).astype("<u4", copy=False).tobytes())
             if batch.num_rows:
                 close(last, ids)
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]

@@ -32,14 +32,14 @@ def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with text_encoder(tokenizer) as encoder:
-            for batch in batches:
-                counts = [0] * batch.num_rows
-                for parts in balanced_batches(text.as_py() for text in batch.column(2)):
-                    for (row, _), count in zip(parts, encoder.values([part for _, part in parts])):
-                        counts[row] += count
-                columns = [batch.column(0), batch.column(1), pa.array(counts, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_tokens"])
+        encoder = text_encoder(tokenizer)
+        for batch in batches:
+            counts = [0] * batch.num_rows
+            for parts in balanced_batches(text.as_py() for text in batch.column(2)):
+                for row, part in parts:
+                    counts[row] += len(encoder.ids(part))
+            columns = [batch.column(0), batch.column(1), pa.array(counts, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_tokens"])
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.select(
