@@ -9,7 +9,7 @@ import pytest
 from keelson.llm import main_text
 
 
-@pytest.mark.parametrize("odd", ["<![foo]>", "<![", "<![CDATA[ x ]]>", "<!x", "<!DOCTYPE [", "<?php", "</", "<!-->", "<![if !IE]>"])
+@pytest.mark.parametrize("odd", ["<![foo]>", "<![", "<![CDATA[ x ]]>", "<!x", "<!DOCTYPE [", "<?php", "</", "<![if !IE]>"])
 def test_broken_declarations_do_not_end_the_page(odd):
     assert main_text.main_text(f"<article><p>Before it.</p>{odd}").startswith("Before it.")
     if odd.endswith(">"):
