@@ -14,7 +14,7 @@ from keelson.operators import changes as C
 from keelson.operators import schema as S
 from keelson.operators.nested import pack_json
 from keelson.operators.versions import row_versions
-from keelson.sources.replica import saved_state, sync_step
+from keelson.sources.replica import append_new, saved_state, sync_step
 from keelson.tables import table, work_dir
 
 REPLICA_COLUMNS = [
@@ -22,42 +22,51 @@ REPLICA_COLUMNS = [
 ]
 
 
-def change_feed_replication(spark: SparkSession, folder: str) -> DataFrame:
-    """Replica of every source table after the whole feed, with soft-delete flags."""
-    log = table(spark, folder, "change_log")
-    return C.apply_changes(log).select(*REPLICA_COLUMNS)
+def replicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Replica of every source table after the whole feed, computed but not stored."""
+    return C.apply_changes(table(spark, folder, "change_log")).select(*REPLICA_COLUMNS)
 
 
-def sync_run_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Replicate the whole feed and return the resume position saved for each table.
+def sync_feed(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Apply the whole feed to the replica stored under ``root``, one folder per source table.
 
-    Rejected changes and the replica are written first; the positions, the greatest
-    valid ``seq`` of each table, are saved last.
+    Rejected changes and the replica are written first; the resume positions, the
+    greatest valid ``seq`` of each table, are saved last. A rerun gives the same replica.
     """
     log = table(spark, folder, "change_log")
     reached = C.valid_changes(log).groupBy("source_table").agg(F.max("seq").alias("applied_seq"))
-    root = work_dir(spark, "feed-sync")
     key = ["source_table", "record_id", "line_no"]
-    sync_step(root, change_feed_replication(spark, folder), key, reached, C.rejected_changes(log))
+    return sync_step(root, replicated(spark, folder), key, reached, C.rejected_changes(log), table_column="source_table")
+
+
+def change_feed_replication(spark: SparkSession, folder: str) -> DataFrame:
+    """Replica of every source table after the whole feed, with soft-delete flags, as stored."""
+    return sync_feed(spark, folder, work_dir(spark, "feed-sync"))
+
+
+def sync_run_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Replicate the whole feed and return the resume position saved for each table."""
+    root = work_dir(spark, "feed-sync")
+    sync_feed(spark, folder, root)
     return saved_state(spark, root).cursors
 
 
 def stored_replica_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that the changes since the last checkpoint alter in the stored replica, and how.
 
-    The stored table holds the summary per key from which the replica is read, so a
-    batch is merged without the older changes. The batch's rejects are written first, the
+    The stored table holds summaries per key, from which the replica is read. A batch adds
+    its own summaries and rewrites none. The batch's rejects are written first, the
     new resume position last.
     """
     log = table(spark, folder, "change_log")
     root, key = work_dir(spark, "stored-replica"), ["source_table", "record_id", "line_no", "_level"]
     mark = table(spark, folder, "checkpoints").agg(F.max("seq").alias("seq"))
     stored_part = F.coalesce(F.col("seq") <= F.lit(mark.first()["seq"]).cast("bigint"), F.lit(False))
-    before = sync_step(root, C.summarize_changes(C.valid_changes(log.filter(stored_part))), key, mark)
+    summaries = lambda changes: C.summarize_changes(C.valid_changes(changes))
+    before = sync_step(root, summaries(log.filter(stored_part)), key, mark, combine=C.merge_summaries)
     batch = log.filter(~stored_part)
-    merged = C.merge_summaries(before.unionByName(C.summarize_changes(C.valid_changes(batch))))
     reached = C.valid_changes(log).agg(F.max("seq").alias("seq"))
-    after = sync_step(root, merged, key, reached, C.rejected_changes(batch))
+    after = sync_step(root, summaries(batch), key, reached, C.rejected_changes(batch), combine=C.merge_summaries)
     return C.altered_rows(C.replica_from_summary(before), C.replica_from_summary(after))
 
 
@@ -82,7 +91,7 @@ def evolving_attributes_sync(spark: SparkSession, folder: str) -> DataFrame:
     from the start, so a wider kind never rewrites or loses a value; the kinds seen so
     far are saved beside the table.
     """
-    accounts = change_feed_replication(spark, folder).filter(F.col("source_table") == "accounts")
+    accounts = replicated(spark, folder).filter(F.col("source_table") == "accounts")
     member = lambda name, kind: F.try_variant_get(F.try_parse_json("attrs"), f"$.{name}", kind)
     rows = accounts.select(
         "record_id",
@@ -95,14 +104,9 @@ def evolving_attributes_sync(spark: SparkSession, folder: str) -> DataFrame:
     return sync_step(work_dir(spark, "account-attributes"), rows, ["record_id"], S.infer_columns(accounts, "attrs"))
 
 
-def write_replicas(replica: DataFrame, out: str) -> None:
-    """Write one replica folder per source table (``<out>/<table>``)."""
-    replica.write.mode("overwrite").partitionBy("source_table").parquet(out)
-
-
 def active_rows_view(spark: SparkSession, folder: str) -> DataFrame:
     """Live keys of the replicas: tombstones removed."""
-    return C.active_rows(change_feed_replication(spark, folder))
+    return C.active_rows(replicated(spark, folder))
 
 
 def committed_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,8 +121,12 @@ def resume_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_mode_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Every upserted state of each account, added to a history table by record and version (seq)."""
-    states = C.keep_history(table(spark, folder, "change_log"), "accounts")
-    return sync_step(work_dir(spark, "account-history"), states, ["record_id", "seq"])
+    return keep_account_history(table(spark, folder, "change_log"), work_dir(spark, "account-history"))
+
+
+def keep_account_history(log: DataFrame, root: str) -> DataFrame:
+    """Add the account states of ``log`` that the history under ``root`` lacks; stored ones are never rewritten."""
+    return append_new(root, C.keep_history(log, "accounts"), ["record_id", "seq"], "seq")
 
 
 def upsert_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +176,7 @@ def snapshot_reload_sync(spark: SparkSession, folder: str) -> DataFrame:
     The stored replica is first marked as truncated, so a run that stops before the
     snapshot is written leaves no row that looks live but may be gone.
     """
-    target = change_feed_replication(spark, folder).filter(F.col("source_table") == "accounts")
+    target = replicated(spark, folder).filter(F.col("source_table") == "accounts")
     snapshot = table(spark, folder, "source_rows").select(F.col("row_id").alias("record_id"), "status")
     out = C.reload_snapshot(target.select("record_id", "status"), snapshot, "record_id", ["status"])
     root, columns = work_dir(spark, "snapshot-reload"), ["record_id", "in_snapshot", "_deleted", "status"]

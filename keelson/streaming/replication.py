@@ -1,27 +1,23 @@
 """Streaming replication of a change feed, resumable after any stop.
 
 The stream's state is the change summary of :mod:`keelson.operators.changes`
-(one row per key, partial key and table). Each micro-batch merges its valid
-changes into the previous batch's summary and writes, under the batch id,
-
-* ``state/batch=<id>``: the merged summary, from which the replica is read,
-* ``rejects/batch=<id>``: the batch's invalid rows with their reason.
-
-A batch only reads the summary of an earlier batch id, and the merge is a
-``max``/``min`` aggregate, so re-running a batch after a failure rewrites the
-same folders with the same rows, and a change delivered twice (in one batch
-or in two) changes nothing. Progress itself lives in the stream's checkpoint
-location. Rewriting the summary per batch costs one pass over it; a
-deployment with a table format can swap these writes for a MERGE. Only the
-last two summaries that a run wrote are kept.
+(one row per key, partial key and table). Each micro-batch adds the summary of its own
+valid changes to the stored ones, after its invalid rows, and reads none of them; the
+replica is read from all summaries together (:mod:`keelson.sources.replica`).
+
+Summaries merge by ``max``, so re-running a batch after a failure, or receiving a change
+twice, changes nothing. Progress itself lives in the stream's checkpoint location.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from keelson.operators import changes as C
+from keelson.sources.replica import saved_state, sync_step
+
+SUMMARY_KEY = ("source_table", "record_id", "line_no", "_level")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -30,19 +26,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def finished_batches(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids whose folder under ``folder`` was written completely (has ``_SUCCESS``)."""
-    fs, root = _fs(spark, folder)
-    if not fs.exists(root):
-        return []
-    ids = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
 class ChangeStreamReplicator:
     """``foreachBatch`` handler that folds each batch into the replica.
 
@@ -50,37 +33,22 @@ class ChangeStreamReplicator:
     """
 
     def __init__(self, work: str):
-        self.work = work.rstrip("/")
-        self.written: list[int] = []  # batches whose summaries this run wrote and still keeps
-
-    def previous_summary(self, spark: SparkSession, batch_id: int, schema: T.StructType) -> DataFrame:
-        done = [b for b in finished_batches(spark, f"{self.work}/state") if b < batch_id]
-        if not done:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(f"{self.work}/state/batch={done[-1]}")
+        self.state = f"{work.rstrip('/')}/state"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        C.rejected_changes(batch).write.mode("overwrite").parquet(f"{self.work}/rejects/batch={batch_id}")
-        fresh = C.summarize_changes(C.valid_changes(batch))
-        merged = C.merge_summaries(fresh.unionByName(self.previous_summary(spark, batch_id, fresh.schema)))
-        merged.write.mode("overwrite").parquet(f"{self.work}/state/batch={batch_id}")
-        if batch_id not in self.written:
-            self.written.append(batch_id)
-        while len(self.written) > 2:
-            fs, old = _fs(spark, f"{self.work}/state/batch={self.written.pop(0)}")
-            fs.delete(old, True)
+        summary, rejected = C.summarize_changes(C.valid_changes(batch)), C.rejected_changes(batch)
+        sync_step(self.state, summary, SUMMARY_KEY, rejects=rejected, combine=C.merge_summaries)
 
     def replica(self, spark: SparkSession) -> DataFrame:
         """The replica after the last finished batch."""
-        done = finished_batches(spark, f"{self.work}/state")
-        if not done:
+        summary = saved_state(spark, self.state, C.merge_summaries).replica
+        if summary is None:
             raise ValueError("no batch has finished yet")
-        return C.replica_from_summary(spark.read.parquet(f"{self.work}/state/batch={done[-1]}"))
+        return C.replica_from_summary(summary)
 
     def rejects(self, spark: SparkSession) -> DataFrame:
         """Invalid rows of all batches, each delivery id once."""
-        return spark.read.parquet(f"{self.work}/rejects").drop("batch").dropDuplicates(["change_id"])
+        return spark.read.parquet(f"{self.state}/run-*/rejects").dropDuplicates(["change_id"])
 
 
 def replicate_stream(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F, Window
 
 from keelson.operators import changes as C
 from keelson.plans import replication as R
+from keelson.sources.replica import saved_state
 from keelson.streaming.ranges import stream_ranges
 from keelson.streaming.replication import replicate_stream
 from keelson.tables import table
@@ -60,7 +61,7 @@ def test_rerunning_a_batch_changes_nothing(spark, sf001):
     assert first == again == want
     h(log.limit(0), 2)
     h(log.limit(0), 3)
-    assert sorted(os.listdir(f"{work}/state")) == ["batch=2", "batch=3"]
+    assert [part.n_rows for part in saved_state(spark, h.state).parts[-2:]] == [0, 0]  # a batch writes its own changes only
     assert canonical([r.asDict() for r in h.replica(spark).collect()], R.REPLICA_COLUMNS) == want
 
 
