@@ -1,104 +1,46 @@
 """Reading and writing files and databases with Spark's own readers.
 
 * :func:`read_csv` reads header CSV files as text and types chosen columns.
-* :func:`read_csv_tables` reads every CSV under a prefix as whole files, so
-  each file keeps its own header, and names each table after its file.
+* :func:`read_csv_tables` reads every CSV under a prefix with its own header and
+  names each table after its file.
 * :func:`read_new_files` lists binary files with a suffix modified after a
   cursor (file-metadata pruning, no content read until used).
 * :func:`read_jdbc` reads a database table in parallel ranges, optionally
   after a cursor, with a fetch size.
-* :func:`write_replica` writes a keyed table for the next sync.
 """
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql import types as T
 
 from keelson.operators import schema as S
 from keelson.sources import csv_text as CSV
+from keelson.sources.csv_files import csv_records
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str], spec: S.TableSpec | None = None) -> DataFrame:
     """Header CSV files: the named columns read as text (missing ones NULL), then typed by ``spec``.
 
     Columns are picked by each file's own header, so files may order them
-    differently. Quoted cells may hold commas, quotes (doubled) and line breaks. Empty
-    cells are NULL.
-
-    A first pass over the lines finds the headers. Files that hold the columns at the
-    same places are then read together, record by record, and large ones in several
-    tasks. Only a file in which a quoted cell spans lines is read by a single task.
+    differently. Empty cells are NULL. Large files are read by several tasks, also where
+    quoted cells span lines (:mod:`keelson.sources.csv_files`).
     """
-    groups: dict[tuple, list] = {}
-    for file in _csv_headers(spark, path).collect():
-        header = file.header if file.whole_header else _spanning_header(spark, path, file.path)
-        places = tuple(header.index(c) if c in header else None for c in columns)
-        groups.setdefault((places, file.spans), []).append((file.path, len(header)))
-    text = spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns]))
-    for (places, spans), files in groups.items():
-        width = max(n for _, n in files)
-        cells = _csv_cells(spark, path, [name for name, _ in files], spans, width)
-        picked = [F.lit(None).cast("string") if k is None else F.nullif(F.col(f"_c{k}"), F.lit("")) for k in places]
-        text = text.unionAll(cells.select(*[cell.alias(c) for cell, c in zip(picked, columns)]))
+    cells = csv_records(spark, path, columns=columns)
+    text = cells.select(*[F.nullif(F.col("cells")[k], F.lit("")).alias(c) for k, c in enumerate(columns)])
     return S.conform(text, spec) if spec is not None else text
 
 
-def _csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``path``, ``start`` (where the part of the file read by one task begins) and ``line``, without byte-order marks."""
-    return spark.read.option("recursiveFileLookup", True).text(path).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.regexp_replace("value", "^\\x{FEFF}", "").alias("line"),
-    )
-
-
-def _csv_headers(spark: SparkSession, path: str) -> DataFrame:
-    """Per file with text: ``path``, ``header`` cells, whether its first line holds the ``whole_header``, and whether any cell ``spans`` lines."""
-    broken = lambda line: line.contains('"') & ~line.rlike(f"^{CSV.RECORD_PATTERN}\\z")
-    lines = _csv_lines(spark, path).withColumn("place", F.struct("start", F.monotonically_increasing_id()))
-    files = lines.where(F.trim("line") != "").groupBy("path").agg(
-        F.min_by("line", "place").alias("first"), F.bool_or(broken(F.col("line"))).alias("spans")
-    )
-    return files.select("path", CSV.csv_cells(F.col("first")).alias("header"), (~broken(F.col("first"))).alias("whole_header"), "spans")
-
-
-def _spanning_header(spark: SparkSession, path: str, file: str) -> list[str]:
-    """The header of a file whose header has line breaks in its cells; takes only the lines it needs."""
-    lines = _csv_lines(spark, path).where((F.col("path") == file) & (F.col("start") == 0)).select("line")
-    return next(cells for cells in csv.reader(f"{row.line}\n" for row in lines.toLocalIterator()) if cells)
-
-
-def _csv_cells(spark: SparkSession, path: str, files: list[str], spans: bool, width: int) -> DataFrame:
-    """The records of some of the files under ``path`` as text columns ``_c0``, ``_c1`` and so on."""
-    reader = spark.read.schema(T.StructType([T.StructField(f"_c{k}", T.StringType()) for k in range(width)]))
-    reader = reader.options(header=True, escape='"', multiLine=spans, recursiveFileLookup=True, maxColumns=max(20_480, 2 * width))
-    return reader.csv(path).where(F.col("_metadata.file_path").isin(files))
-
-
 def read_csv_tables(spark: SparkSession, prefix: str, suffix_glob: str = "*.[cC][sS][vV]") -> DataFrame:
     """Every CSV file under ``prefix`` as data records: ``path``, ``table_name``, ``line``, ``header``, ``cells``.
 
-    Files are read whole (one row each), then split into records inside
-    Spark, so files with different headers share one scan; select cells by
-    name with :func:`keelson.sources.csv_text.cell`.
+    Files with different headers share one scan; select cells by name with
+    :func:`keelson.sources.csv_text.cell`.
     """
-    files = (
-        spark.read.format("text")
-        .option("wholetext", True)
-        .option("pathGlobFilter", suffix_glob)
-        .option("recursiveFileLookup", True)
-        .load(prefix)
-        .select(
-            F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path"),
-            F.col("value").alias("content"),
-        )
-        .withColumn("table_name", CSV.table_name_of(F.col("path")))
-    )
-    return CSV.csv_file_records(files, keep=("path", "table_name"))
+    path = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
+    records = csv_records(spark, prefix, suffix_glob).withColumn("path", path)
+    return records.select("path", CSV.table_name_of(F.col("path")).alias("table_name"), F.col("line").cast("int"), "header", "cells")
 
 
 def read_new_files(spark: SparkSession, prefix: str, suffix: str, since: str | None = None) -> DataFrame:
@@ -151,11 +93,3 @@ def read_jdbc(
     if since_column is not None and since is not None:
         df = df.filter(F.col(since_column) > F.lit(since))
     return df
-
-
-def write_replica(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a keyed table to a fresh folder (overwriting that folder only)."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)

@@ -36,3 +36,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write ``frame`` to a fresh folder of shared storage and read it back, which cuts its lineage."""
+    path = work_dir(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

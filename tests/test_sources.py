@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators.schema import TableSpec
 from keelson.sources import csv_text as CSV
-from keelson.sources.files import read_csv, read_csv_tables, read_new_files, write_replica
+from keelson.sources.files import read_csv, read_csv_tables, read_new_files
 from keelson.sources.pages import fetch_per_key, read_pages
 
 
@@ -97,10 +97,3 @@ def test_fetch_per_key_follows_each_chain(spark):
 
     got = sorted((r.seed, r.page_no) for r in fetch_per_key(seeds, "seed", fetch).collect())
     assert got == [("a", 1), ("a", 2), ("a", 3), ("b", 1), ("c", 1), ("c", 2)]
-
-
-def test_write_replica_round_trip(spark):
-    d = tempfile.mkdtemp(prefix="keelson-out-")
-    df = spark.createDataFrame([(1, "t", False)], "record_id bigint, source_table string, _deleted boolean")
-    write_replica(df, f"{d}/r", ["source_table"])
-    assert spark.read.parquet(f"{d}/r").filter(F.col("source_table") == "t").count() == 1
