@@ -40,7 +40,8 @@ def sync_table(spark: SparkSession, folder: str, d: TableDefinition, cursors: Da
     """Upsert a table's new rows into its stored replica under ``root``, then save its cursor; returns both.
 
     Without a stored replica every row is new, whatever the cursors say. Rows without a
-    cursor value are read by every run.
+    cursor value are read by every run; they replace a stored row only if they differ from it and do not
+    come before it in the table's order.
     """
     stored = saved_state(spark, f"{root}/{d.name}")
     rows = d.source(spark, folder)
@@ -61,6 +62,8 @@ def sync_table(spark: SparkSession, folder: str, d: TableDefinition, cursors: Da
         .agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_r"))
         .select(*d.key, "_r.*")
     )
+    if stored.replica is not None:
+        new = _not_outdated(new, stored.replica, d.key, order, d.cursor_column)
     if d.cursor_column:
         batch = rows.select(
             F.lit(d.name).alias("table_name"), F.lit("").alias("scope"),
@@ -74,6 +77,18 @@ def sync_table(spark: SparkSession, folder: str, d: TableDefinition, cursors: Da
     return replica, saved_state(spark, f"{root}/{d.name}").cursors
 
 
+def _not_outdated(new: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str], cursor_column: str | None) -> DataFrame:
+    """``new`` without rows that equal the stored one of their key or come before it."""
+    untimed = F.col(cursor_column).isNull() if cursor_column else F.lit(True)
+    held = stored.select(*[F.col(c).alias(f"_held_{c}") for c in key], F.struct(*new.columns).alias("_held"))
+    same_key = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"_held_{c}") for c in key])
+    joined = new.where(untimed).join(held, same_key, "left")
+    later = F.struct(*order) >= F.struct(*[F.col(f"_held.{c}") for c in order])
+    differs = ~F.struct(*new.columns).eqNullSafe(F.col("_held"))
+    kept = joined.where(F.col("_held").isNull() | (later & differs)).select(*new.columns)
+    return kept.unionAll(new.where(~untimed)) if cursor_column else kept
+
+
 def sync_tables(
     spark: SparkSession, folder: str, definitions: Sequence[TableDefinition], cursors: DataFrame, root: str | None = None
 ) -> tuple[dict[str, DataFrame], DataFrame]:
