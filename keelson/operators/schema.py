@@ -139,7 +139,7 @@ def json_value_kind(variant_value: Column, raw_text: Column) -> Column:
 def plain_number(text: Column) -> Column:
     """The exact value of a JSON number in plain digits, without exponent or needless zeros.
 
-    ``1.50e1`` gives ``15``. Numbers of more than 1,000 places stay as written.
+    ``1.50e1`` gives ``15``. Numbers with an exponent beyond a million stay as written.
     """
     whole, fraction = F.regexp_extract(text, "^-?([0-9]+)", 1), F.regexp_extract(text, "\\.([0-9]+)", 1)
     shift = F.coalesce(F.regexp_extract(text, "[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
@@ -152,7 +152,7 @@ def plain_number(text: Column) -> Column:
     right = F.regexp_replace(F.substring(padded, cut + 1, F.length(padded)), "0+$", "")
     value = F.concat(F.when(left == "", F.lit("0")).otherwise(left), F.when(right == "", F.lit("")).otherwise(F.concat(F.lit("."), right)))
     signed = F.when(text.startswith("-") & (value != "0"), F.concat(F.lit("-"), value)).otherwise(value)
-    return F.when(F.abs(shift) > 1000, text).otherwise(signed)
+    return F.when(F.abs(shift) > 1_000_000, text).otherwise(signed)
 
 
 def member_text(json_col: str, name: str) -> Column:
@@ -228,10 +228,18 @@ def evolve_kinds(batch_kinds: DataFrame, batch_col: str, kind_col: str) -> DataF
     return batch_kinds.withColumn(kind_col, rank_kind(F.max(kind_rank(F.col(kind_col))).over(w)))
 
 
-def widen_to(df: DataFrame, column: str, kind: str) -> DataFrame:
-    """Rewrite stored values under a widened kind (long -> double -> string)."""
-    target = {"long": "bigint", "double": "double", "string": "string"}[kind]
-    return df.withColumn(column, F.col(column).cast(target))
+def narrowed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Text columns as whole numbers or fractions where every value survives that exactly.
+
+    Columns without any value are left out, so that they appear once they hold one.
+    """
+    read_back = lambda c, kind: F.coalesce(F.col(c) == plain_number(F.col(c).try_cast(kind).cast("string")), F.lit(False))
+    same = lambda c, kind: F.coalesce(F.bool_and(F.when(F.col(c).isNotNull(), read_back(c, kind))), F.lit(False))
+    values = lambda c: (F.count(c) > 0).alias(f"{c}_any")
+    fits = [f(c) for c in columns for f in (values, lambda c: same(c, "bigint").alias(f"{c}_bigint"), lambda c: same(c, "double").alias(f"{c}_double"))]
+    found = rows.agg(*fits).first()
+    kind = lambda c: next((k for k in ("bigint", "double") if found[f"{c}_{k}"]), "string")
+    return rows.select(*[F.col(c).cast(kind(c)).alias(c) if c in columns else c for c in rows.columns if c not in columns or found[f"{c}_any"]])
 
 
 WHOLE_TYPES = ["tinyint", "smallint", "int", "bigint"]

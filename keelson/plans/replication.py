@@ -14,8 +14,8 @@ from keelson.operators import changes as C
 from keelson.operators import schema as S
 from keelson.operators.nested import pack_json
 from keelson.operators.versions import row_versions
-from keelson.sources.replica import append_new, saved_state, sync_step
-from keelson.tables import table, work_dir
+from keelson.sources.replica import append_new, saved_state, sync_step, widened
+from keelson.tables import stored, table, work_dir
 
 REPLICA_COLUMNS = [
     "source_table", "record_id", "line_no", *C.VALUE_COLUMNS, "_deleted", "_seq",
@@ -84,24 +84,51 @@ def replica_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.select(*versions.columns)
 
 
-def evolving_attributes_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Each account's JSON attributes as columns of a stored table.
+ATTRIBUTES = ("score", "tier", "tags", "geo")
 
-    Scores drift from whole numbers to fractions to text. They are stored as exact text
-    from the start, so a wider kind never rewrites or loses a value; the kinds seen so
-    far are saved beside the table.
-    """
-    accounts = replicated(spark, folder).filter(F.col("source_table") == "accounts")
+
+def attribute_columns(rows: DataFrame, *keep: str) -> DataFrame:
+    """The members of each row's JSON ``attrs`` as text columns after those to ``keep``."""
     member = lambda name, kind: F.try_variant_get(F.try_parse_json("attrs"), f"$.{name}", kind)
-    rows = accounts.select(
-        "record_id",
+    return rows.select(
+        *keep,
         S.member_text("attrs", "score").alias("score"),
         member("tier", "string").alias("tier"),
         pack_json(member("tags", "variant")).alias("tags"),
         pack_json(member("geo", "variant")).alias("geo"),
-        "_deleted",
     )
-    return sync_step(work_dir(spark, "account-attributes"), rows, ["record_id"], S.infer_columns(accounts, "attrs"))
+
+
+def evolving_attributes_sync(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """Each account's JSON attributes as columns of a stored table, synced in batches of the feed."""
+    log = table(spark, folder, "change_log").where("source_table = 'accounts'")
+    root = work_dir(spark, "account-attributes")
+    bounds = log.agg(F.percentile_approx("seq", [k / batches for k in range(1, batches)], 10_000)).first()[0] or []
+    batch = F.lit(0)
+    for bound in sorted(set(bounds)):
+        batch = batch + F.coalesce(F.col("seq") > bound, F.lit(False)).cast("int")
+    for number in range(len(set(bounds)) + 1):
+        stored_attributes = sync_attributes(log.where(batch == number), root)
+    held = dict(stored_attributes.dtypes)
+    text = lambda c: widened(F.col(c), held[c], "string") if c in held else F.lit(None).cast("string")
+    return stored_attributes.select("record_id", *[text(c).alias(c) for c in ATTRIBUTES], "_deleted")
+
+
+def sync_attributes(changes: DataFrame, root: str) -> DataFrame:
+    """Apply a batch of account changes and upsert the attributes of the accounts that it alters.
+
+    A column has the narrowest type that holds the batch's values: whole numbers, fractions or
+    text. Where batches differ, the table is read with the widest of their types. An attribute that no
+    account had before becomes a new column.
+    """
+    spark = changes.sparkSession
+    key = ["source_table", "record_id", "line_no", "_level"]
+    summary = saved_state(spark, f"{root}/summaries", C.merge_summaries).replica
+    merged = sync_step(f"{root}/summaries", C.summarize_changes(C.valid_changes(changes)), key, combine=C.merge_summaries)
+    after = C.replica_from_summary(merged)
+    altered = after if summary is None else C.altered_rows(C.replica_from_summary(summary), after)
+    rows = stored(attribute_columns(altered, "record_id", "_deleted"), "altered-attributes")
+    return sync_step(f"{root}/attributes", S.narrowed(rows, ATTRIBUTES), ["record_id"])
 
 
 def active_rows_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,17 +264,25 @@ def infer_field_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_drift_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Type of ``attrs.score`` after each monthly batch, widening only."""
-    log = table(spark, folder, "change_log").select("committed_at", "attrs")
+    """Type of ``attrs.score`` after each monthly batch, widening only.
+
+    Each batch's attributes are added to a stored table, which is read with the widest
+    types so far and with NULL for attributes that came later.
+    """
     month = F.trunc(F.to_date("committed_at"), "month")
-    members = S.json_members(log.withColumn("batch_month", month), "attrs", keep=["batch_month"])
-    score = members.filter(F.col("field") == "score").select(
+    log = table(spark, folder, "change_log").select("change_id", "attrs", month.alias("batch_month"))
+    root = work_dir(spark, "drifting-attributes")
+    members = stored(attribute_columns(log.where("attrs IS NOT NULL").dropDuplicates(["change_id"]), "change_id", "batch_month"), "attributes")
+    for batch in members.select("batch_month").distinct().orderBy("batch_month").collect():
+        own = members.where(F.col("batch_month").eqNullSafe(F.lit(batch[0])))
+        sync_step(root, S.narrowed(own, ATTRIBUTES), ["change_id"], append=True)
+    score = S.json_members(log, "attrs", keep=["batch_month"]).filter(F.col("field") == "score").select(
         "batch_month",
         F.when(F.col("kind").isin("long", "double"), F.col("kind"))
         .when(F.col("kind").isNotNull(), F.lit("string"))
         .alias("kind"),
     )
-    months = log.select(month.alias("batch_month")).distinct()
+    months = log.select("batch_month").distinct()
     per_month = months.join(
         score.groupBy("batch_month").agg(F.max(S.kind_rank(F.col("kind"))).alias("_r")), "batch_month", "left"
     ).select("batch_month", S.rank_kind(F.col("_r")).alias("score_type"))

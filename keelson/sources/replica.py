@@ -23,7 +23,7 @@ from functools import reduce
 from itertools import groupby
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from keelson.operators.schema import common_type, plain_number
@@ -128,9 +128,9 @@ def _types(columns: str) -> dict[str, str]:
 
 
 def _written(rows: DataFrame, folder: str, table_column: str | None, replaces: bool, keys: str | None = None) -> Part:
-    counted = Observation()
-    rows.observe(counted, F.count(F.lit(1)).alias("n")).write.parquet(folder, partitionBy=table_column)
-    return Part(folder, rows.schema.toDDL(), counted.get["n"], replaces, keys)
+    rows.write.parquet(folder, partitionBy=table_column)
+    columns = rows.schema.toDDL()
+    return Part(folder, columns, rows.sparkSession.read.schema(columns).parquet(folder).count(), replaces, keys)
 
 
 def _save(spark: SparkSession, root: str, state: SavedState, key: Sequence[str], cursors: str | None) -> None:

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from keelson.plans.replication import sync_attributes
 from keelson.sources import replica
 from keelson.sources.replica import append_new, saved_state, sync_step, unused_folders
 
@@ -94,3 +95,17 @@ def test_combined_rows_do_not_depend_on_the_batches(spark, monkeypatch):
     for k, v in [(1, 5), (1, 3), (2, 1), (1, 9), (2, 0)]:
         got = sync_step(root, spark.createDataFrame([(k, v)], "k int, v int"), ["k"], combine=largest)
     assert _rows(got) == [(1, 9), (2, 1)] == _rows(saved_state(spark, root, largest).replica)
+
+
+def test_attributes_keep_their_values_while_columns_widen(spark):
+    # Made-up attributes whose score turns from whole numbers to fractions to text.
+    attrs = [['{"score": 42}', '{"score": 9007199254740993}', "not json"], ['{"score": 14.30, "tier": "gold"}', None], ['{"score": "high", "geo": {"a": 1}}', '{"score": 1e3}']]
+    log = "source_table string, record_id long, line_no int, op string, seq long, name string, status string, amount decimal(18,2), quantity int, updated_at timestamp, attrs string, set_cols array<string>"
+    root, number, types = _new_root(), 0, []
+    for batch in attrs:
+        rows = [("accounts", number + k, None, "upsert", number + k, None, None, None, None, None, text, None) for k, text in enumerate(batch)]
+        number += len(rows)
+        stored = sync_attributes(spark.createDataFrame(rows, log), root)
+        types.append((dict(stored.dtypes)["score"], len(stored.columns)))
+    assert types == [("bigint", 3), ("double", 4), ("string", 5)]
+    assert [r.score for r in stored.orderBy("record_id").collect()] == ["42", "9007199254740993", None, "14.3", None, "high", "1000"]
