@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.encoding import balanced_batches, text_encoder
-from keelson.llm.storage import stored
+from keelson.llm.storage import returning_memory, stored
 from keelson.llm.token_counts import tokenizer_path
 from keelson.tables import table
 
@@ -85,7 +85,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(run, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(returning_memory(run), PIECES)
 
 
 def _packed(items: DataFrame, length: str, capacity: int, schema: str, rows: int) -> DataFrame:
@@ -105,7 +105,7 @@ def _packed(items: DataFrame, length: str, capacity: int, schema: str, rows: int
                 block = block.append_column(name, pa.array(values))
             yield from block.to_batches()
 
-    return items.mapInArrow(run, f"{schema}, bin long, place long, fill long")
+    return items.mapInArrow(returning_memory(run), f"{schema}, bin long, place long, fill long")
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.storage import shuffle_partitions
+from keelson.llm.storage import returning_memory, shuffle_partitions
 from keelson.tables import table
 
 FACTOR = np.uint64(0xD6E8FEB86659FD93)
@@ -95,7 +95,7 @@ def _repeated_blocks(docs: DataFrame, block: int, ranges: int) -> DataFrame:
         docs, places = _joined(rows["docs"], "<i8")[found], _joined(rows["places"], "<u4")[found]
         return pa.table({"doc_id": docs, "place": places.astype(np.int32)})
 
-    sent = docs.select("doc_id", "text").mapInArrow(send, "range int, probes binary, anchors binary, docs binary, places binary")
+    sent = docs.select("doc_id", "text").mapInArrow(returning_memory(send), "range int, probes binary, anchors binary, docs binary, places binary")
     return sent.groupBy("range").applyInArrow(match, "doc_id long, place int")
 
 
@@ -179,7 +179,7 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
         return pa.table({"doc_id": docs[begin], "first": starts[begin].astype(np.int32), "last": starts[end].astype(np.int32)})
 
     near = docs.join(anchors, "doc_id", "left")  # the same shuffle of texts serves the removal afterwards
-    sent = near.mapInArrow(send, "range int, hashes binary, docs binary, starts binary, known_docs binary, known_starts binary")
+    sent = near.mapInArrow(returning_memory(send), "range int, hashes binary, docs binary, starts binary, known_docs binary, known_starts binary")
     return sent.groupBy("range").applyInArrow(match, "doc_id long, first int, last int")
 
 
@@ -219,7 +219,7 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, [*names, "n_words", "n_removed"])
 
     schema = joined.select(*names).withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
-    return joined.mapInArrow(cut, schema)
+    return joined.mapInArrow(returning_memory(cut), schema)
 
 
 def length_if_cut() -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.components import connected_components
-from keelson.llm.storage import stored
+from keelson.llm.storage import returning_memory, stored
 from keelson.tables import table
 
 SEED = 42
@@ -60,7 +60,7 @@ def fingerprints(docs: DataFrame, words_per_shingle: int = 4) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, fingerprint long"
+        returning_memory(run), "doc_id long, fingerprint long"
     )
 
 
@@ -104,7 +104,7 @@ def _links(distinct: DataFrame, max_bits: int, bucket_rows: int) -> DataFrame:
             a, b = _spanning_links(bucket, prints.view(np.uint64), max_bits)
             yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b])], ["a", "b"])
 
-    return sorted_buckets.mapInArrow(run, "a long, b long")
+    return sorted_buckets.mapInArrow(returning_memory(run), "a long, b long")
 
 
 def _table_and_probe_entries(max_bits: int) -> list[Column]:

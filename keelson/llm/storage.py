@@ -1,7 +1,12 @@
-"""Cutting lineage through the session's shared checkpoint folder."""
+"""Intermediate tables in the session's shared checkpoint folder, and the memory of idle workers."""
 
 from __future__ import annotations
 
+import ctypes
+import functools
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from keelson.tables import work_dir
@@ -21,3 +26,26 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
 def shuffle_partitions(frame: DataFrame) -> int:
     """The session's number of shuffle partitions, which grows with the cluster and its data."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+Batches = Iterable[pa.RecordBatch]
+
+
+def returning_memory(run: Callable[[Batches], Iterator[pa.RecordBatch]]) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
+    """``run`` for ``mapInArrow``, after which the worker gives its unused memory back.
+
+    Python workers wait for the next task with the memory of the last one, beside new workers of
+    another stage. Where the C library cannot return memory, nothing happens.
+    """
+
+    @functools.wraps(run)
+    def wrapped(batches: Batches) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:
+                trim(0)
+
+    return wrapped

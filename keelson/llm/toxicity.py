@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.storage import returning_memory
 from keelson.tables import table
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -127,7 +128,7 @@ def severity(docs: DataFrame, model: SeverityModel, toxic_from: float = 0.2) ->
             yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*names, "severity", "toxic"])
 
     schema = docs.withColumns({"severity": F.lit(0.0), "toxic": F.lit(False)}).schema
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(returning_memory(run), schema)
 
 
 def with_severity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, sample: int = 6000) -> DataFrame:
