@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from keelson.tables import checkpoint_root
+from keelson.tables import checkpoint_root, stored
 
 DAY_US = 86_400_000_000
 
@@ -63,15 +63,29 @@ def keyset_page(df: DataFrame, time_col: str, id_col: str, boundary_time, bounda
     return page.withColumn("page_pos", F.row_number().over(Window.orderBy(time_col, id_col)).cast("int"))
 
 
-def offset_slice(df: DataFrame, order: Sequence[Column], offset: int, limit: int, pos: str = "pos") -> DataFrame:
+def offset_slice(
+    df: DataFrame, order: Sequence[Column], offset: int, limit: int, pos: str = "pos", most_sorted: int = 100_000
+) -> DataFrame:
     """Rows ``offset+1 .. offset+limit`` of an ordering, with their 1-based position.
 
-    Planned as a top-k of ``offset + limit`` rows; prefer :func:`keyset_page`
-    for deep pages, whose cost does not grow with the offset.
+    Up to ``most_sorted`` rows are picked as a top-k. For a deeper page the rows are dealt into
+    ranges of the ordering and counted there, and only the ranges that hold the page are sorted. Prefer
+    :func:`keyset_page` for deep pages, whose cost does not grow with the offset.
     """
-    top = df.orderBy(*order).limit(offset + limit)
-    ranked = top.withColumn(pos, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return ranked.filter(F.col(pos) > offset)
+    if offset + limit <= most_sorted:
+        top = df.orderBy(*order).limit(offset + limit)
+        ranked = top.withColumn(pos, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+        return ranked.filter(F.col(pos) > offset)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Range bounds are sampled anew whenever the frame is computed, so it is written once.
+    dealt = stored(df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    counts = dealt.groupBy("_range").agg(F.count("*").alias("_n"))
+    before = counts.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_before"), "_n")
+    holding = before.filter((F.col("_before") < offset + limit) & (F.col("_before") + F.col("_n") > offset))
+    ranked = dealt.join(holding, "_range").withColumn(
+        pos, (F.row_number().over(Window.partitionBy("_range").orderBy(*order)) + F.col("_before")).cast("bigint")
+    )
+    return ranked.filter((F.col(pos) > offset) & (F.col(pos) <= offset + limit)).drop("_range", "_before", "_n")
 
 
 def replay_window(df: DataFrame, col: str, cursor, buffer_hours: float) -> DataFrame:

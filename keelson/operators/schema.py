@@ -326,6 +326,20 @@ def specs_from_catalog(columns: DataFrame) -> DataFrame:
     )
 
 
+def as_declared(df: DataFrame, name: str, kind: str) -> Column:
+    """Column ``name`` under a declared type, NULL where ``df`` lacks it.
+
+    A time that is declared without a zone is the UTC date and time, whatever the session's zone.
+    """
+    held = dict(df.dtypes).get(name)
+    if held is None:
+        return F.lit(None).cast(kind)
+    if held == "timestamp" and kind == "timestamp_ntz":
+        seconds = (F.unix_micros(name).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+        return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.col(name) if held == kind else F.col(name).try_cast(kind)
+
+
 def table_specs(column_specs: DataFrame) -> DataFrame:
     """One row per source table: ordered key and ordered ``name type`` columns, comma separated."""
     return column_specs.groupBy("source_system", "table_schema", "table_name").agg(

@@ -175,9 +175,25 @@ def denormalize_children(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_parent_child(spark: SparkSession, folder: str) -> DataFrame:
-    """Child table of recall products keyed by recall and product code."""
-    _, child = split_recalls(spark, folder)
-    return child
+    """Child table of recall products keyed by recall and product code, written after the recalls."""
+    parents, children = split_recalls(spark, folder)
+    return write_parent_child(parents, children, "recall_key", work_dir(spark, "recalls"))
+
+
+def write_parent_child(parents: DataFrame, children: DataFrame, key: str, root: str) -> DataFrame:
+    """Upsert parents by ``key``, then replace all their children; returns the stored children."""
+    written = sync_step(f"{root}/parents", parents, [key])
+    return sync_step(f"{root}/children", children, [key], replaced=written)
+
+
+def report_reactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The reactions nested in each report's patient, as a child table written after the reports."""
+    reports = kept_records(spark, folder, "reports")
+    parents = reports.select(F.col("record_key").alias("_parent_id"), "fetched_at", F.to_json("rec").alias("record"))
+    reactions = N.denormalize(
+        reports, "rec", "patient.reactions", {"_parent_id": F.col("record_key")}, {"term": "term:string", "outcome": "outcome:bigint"}
+    )
+    return write_parent_child(parents, reactions.select("_parent_id", "_index", "term", "outcome"), "_parent_id", work_dir(spark, "reports"))
 
 
 def split_recalls(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

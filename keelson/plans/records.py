@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from keelson.functions import columns as FN
 from keelson.operators import documents as D
 from keelson.operators import schema as S
-from keelson.tables import table
+from keelson.sources.replica import sync_step
+from keelson.tables import table, work_dir
 
 HASHED_COLUMNS = ["email", "first_name", "last_name", "row_id", "status"]
 
@@ -60,14 +61,13 @@ def decrypt_tokens(tokens: DataFrame, key: bytes) -> DataFrame:
 def lookup_chain_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Customers enriched with nation, then region names, through dependent lookups.
 
-    Nation and region are fixed-size reference tables (25 and 5 rows by
-    definition), so both lookups are broadcast.
+    Spark sees from their size that nation and region fit beside each task.
     """
     cust = table(spark, folder, "customer").select("c_custkey", "c_nationkey")
     nation = table(spark, folder, "nation").select("n_nationkey", "n_name", "n_regionkey")
     region = table(spark, folder, "region").select("r_regionkey", "r_name")
-    j = cust.join(F.broadcast(nation), cust["c_nationkey"] == nation["n_nationkey"], "left")
-    j = j.join(F.broadcast(region), j["n_regionkey"] == region["r_regionkey"], "left")
+    j = cust.join(nation, cust["c_nationkey"] == nation["n_nationkey"], "left")
+    j = j.join(region, j["n_regionkey"] == region["r_regionkey"], "left")
     return j.select("c_custkey", "n_name", "r_name")
 
 
@@ -86,6 +86,41 @@ def catalog_table_specs(spark: SparkSession, folder: str) -> DataFrame:
     return S.table_specs(catalog_schema_sync(spark, folder))
 
 
+CATALOG_ACCOUNT_COLUMNS = {
+    "row_id": "bigint", "tenant_id": "bigint", "first_name": "string", "last_name": "string", "email": "string",
+    "balance": "decimal(12,2)", "score": "double", "is_active": "boolean", "created_at": "timestamp", "updated_at": "timestamp_ntz",
+    "profile": "string", "avatar": "binary", "location": "string",
+}
+
+
+def catalog_table_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The source accounts table, loaded by its entry in the source database's catalog."""
+    entry = table(spark, folder, "catalog_columns").where(
+        "source_system = 'postgres' AND table_schema = 'public' AND table_name = 'accounts'"
+    )
+    loaded = load_by_catalog(entry, table(spark, folder, "source_rows"), work_dir(spark, "catalog-load"), "created_at")
+    missing = lambda c, kind: F.lit(None).cast(kind).alias(c)
+    return loaded.select(*[F.col(c) if c in loaded.columns else missing(c, kind) for c, kind in CATALOG_ACCOUNT_COLUMNS.items()])
+
+
+def load_by_catalog(entry: DataFrame, rows: DataFrame, root: str, cursor_column: str | None = None) -> DataFrame:
+    """Upsert ``rows`` into the replica under ``root`` with the columns, types and key that ``entry`` declares.
+
+    ``entry`` has the catalog rows of one table. Names on both sides are compared in snake case; two
+    columns that get the same name stop the load with a ``ValueError``. Declared columns that ``rows`` lacks
+    are NULL, others of ``rows`` are left out. The greatest ``cursor_column`` is saved after the write.
+    """
+    columns = S.specs_from_catalog(entry).withColumn("name", S.snake_case(F.col("column_name"))).orderBy("ordinal_position").collect()
+    names = [column.name for column in columns]
+    if len(set(names)) < len(names):
+        raise ValueError(f"columns of the catalog entry collide in snake case: {names}")
+    key = [column.name for column in sorted(columns, key=lambda c: (c.key_position is None, c.key_position)) if column.key_position is not None]
+    found = S.normalize_names(rows)
+    typed = found.select(*[S.as_declared(found, column.name, column.spark_type).alias(column.name) for column in columns])
+    reached = typed.agg(F.max(cursor_column).alias("cursor")) if cursor_column in names else None
+    return sync_step(root, typed, key, reached)
+
+
 def normalize_column_names(spark: SparkSession, folder: str) -> DataFrame:
     """Snake-case column names, with collisions within a table flagged."""
     cols = table(spark, folder, "catalog_columns").select(

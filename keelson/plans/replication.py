@@ -8,7 +8,7 @@ work is always one keyed aggregate over the feed (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from keelson.operators import changes as C
 from keelson.operators import schema as S
@@ -212,6 +212,37 @@ def snapshot_reload_sync(spark: SparkSession, folder: str) -> DataFrame:
     return sync_step(root, out.select(*columns), ["record_id"])
 
 
+def replica_source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts on which the replica and the current source table disagree, and how."""
+    replica = replicated(spark, folder).where("source_table = 'accounts'").select("record_id", "_deleted", F.col("updated_at").alias("replica_updated_at"))
+    source = table(spark, folder, "source_rows").select(F.col("row_id").alias("record_id"), F.col("updated_at").alias("source_updated_at"), F.lit(True).alias("_held"))
+    deleted, held = F.col("_deleted"), F.col("_held").isNotNull()
+    newer = F.col("source_updated_at").isNotNull() & (F.col("replica_updated_at").isNull() | (F.col("source_updated_at") > F.col("replica_updated_at")))
+    finding = (
+        F.when(held & deleted.isNull(), "missing").when(held & deleted, "deleted").when(~held & ~deleted, "extra").when(held & newer, "stale")
+    )
+    both = source.join(replica, "record_id", "full").withColumn("finding", finding).where(F.col("finding").isNotNull())
+    return both.select("record_id", "finding", "source_updated_at", "replica_updated_at")
+
+
+def missed_late_changes(spark: SparkSession, folder: str, buffer_hours: int = 2) -> DataFrame:
+    """Changes that arrive too late for daily cursor syncs, and the replay buffer that would have caught them.
+
+    A sync reads everything newer than its cursor, so the cursor after a day is the greatest ``committed_at``
+    received by its end. It comes from one row per table and day.
+    """
+    log = table(spark, folder, "change_log").select("change_id", "source_table", "committed_at", "received_at")
+    day = F.floor(F.unix_micros("received_at") / 86_400_000_000)
+    log = log.withColumn("day", day)
+    earlier = Window.partitionBy("source_table").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    cursors = log.groupBy("source_table", "day").agg(F.max("committed_at").alias("newest"))
+    cursors = cursors.select("source_table", "day", F.max("newest").over(earlier).alias("cursor_ts"))
+    behind = F.unix_micros("cursor_ts") - F.unix_micros("committed_at")
+    missed = log.join(cursors, ["source_table", "day"]).where(behind > buffer_hours * 3_600_000_000).dropDuplicates(["change_id"])
+    hours = F.call_function("div", behind + F.lit(3_600_000_000 - 1), F.lit(3_600_000_000))
+    return missed.select("change_id", "source_table", "committed_at", "received_at", "cursor_ts", hours.alias("buffer_hours"))
+
+
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Change rows set aside with the first rule they break."""
     rej = C.rejected_changes(table(spark, folder, "change_log"))

@@ -10,9 +10,13 @@ later, larger ids arrive as new batches.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from keelson.operators.incremental import global_rank
+
 
 class IdBounds(InputPartition):
     def __init__(self, lo: int, hi: int):
@@ -20,18 +24,20 @@ class IdBounds(InputPartition):
 
 
 class IdBoundsReader(DataSourceStreamReader):
-    """Offsets are ``{"next": id}``: every id below it has been read."""
+    """Offsets are ``{"next": id}``: every id below it has been read. A batch ends at the next stop."""
 
     def __init__(self, options):
-        self.first, self.until = int(options["first"]), int(options["until"])
+        self.first, self.stops = int(options["first"]), json.loads(options["stops"])
+        self.next = self.first
 
     def initialOffset(self) -> dict:
         return {"next": self.first}
 
     def latestOffset(self) -> dict:
-        return {"next": self.until}
+        return {"next": next((stop for stop in self.stops if stop > self.next), self.next)}
 
     def partitions(self, start: dict, end: dict):
+        self.next = max(self.next, end["next"])  # a restarted stream first plans its last batch again
         return [IdBounds(start["next"], end["next"])]
 
     def read(self, partition: IdBounds):
@@ -44,8 +50,8 @@ class IdBoundsReader(DataSourceStreamReader):
 class IdBoundsSource(DataSource):
     """``spark.readStream.format("id_bounds")``: one row per batch with the ids it covers, ``lo <= id < hi``.
 
-    Options: ``first`` (where a new stream starts) and ``until`` (where the ids
-    present now end), both multiples of the range size.
+    Options: ``first`` (where a new stream starts) and ``stops`` (a JSON list of the ids before
+    which batches end, ascending), all multiples of the range size.
     """
 
     @classmethod
@@ -69,17 +75,40 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(IdBoundsSource)
 
 
-def stream_ranges(rows: DataFrame, columns: list[str], work: str, step: int = 1000, id_column: str = "row_id") -> DataFrame:
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def stream_ranges(
+    rows: DataFrame,
+    columns: list[str],
+    work: str,
+    step: int = 1000,
+    id_column: str = "row_id",
+    ranges_per_batch: int = 10_000,
+    most_batches: int | None = None,
+) -> DataFrame:
     """Copy every id range of ``rows`` available now to ``<work>/out``, resuming from ``<work>/checkpoint``.
 
+    A batch covers at most ``ranges_per_batch`` ranges that hold rows. The run ends after
+    ``most_batches`` new batches, if given, and the next one goes on from there.
+
     Returns all rows copied so far: the id, ``range_lo`` (where its range starts) and
     ``columns``. A batch that runs again after a failure replaces its own folder.
     """
     spark, work, key = rows.sparkSession, work.rstrip("/"), F.col(id_column)
     chosen = rows.select(id_column, (key - F.pmod(key, F.lit(step))).alias("range_lo"), *columns)
-    first, last = rows.agg(F.min(id_column), F.max(id_column)).first()
+    held = chosen.select("range_lo").where(key.isNotNull()).distinct()
+    first = held.agg(F.min("range_lo")).first()[0]
     if first is None:
         return chosen
+    ranked = global_rank(held, [F.col("range_lo")])
+    last_of_batch = (F.col("rank") % ranges_per_batch == 0) | (F.col("range_lo") == held.agg(F.max("range_lo")).scalar())
+    stops = sorted(row[0] + step for row in ranked.where(last_of_batch).select("range_lo").collect())  # one per batch
+    if most_batches is not None:
+        copied = spark.read.parquet(f"{work}/out").agg(F.max("range_lo")).first()[0] if _exists(spark, f"{work}/out") else None
+        stops = [stop for stop in stops if copied is None or stop > copied + step][:most_batches]
 
     def copy_range(bounds: DataFrame, batch_id: int) -> None:
         for lo, hi in bounds.collect():  # one row per batch
@@ -89,8 +118,8 @@ def stream_ranges(rows: DataFrame, columns: list[str], work: str, step: int = 10
     register(spark)
     q = (
         spark.readStream.format("id_bounds")
-        .option("first", str(first // step * step))
-        .option("until", str(last // step * step + step))
+        .option("first", str(first))
+        .option("stops", json.dumps(stops))
         .load()
         .writeStream.foreachBatch(copy_range)
         .option("checkpointLocation", f"{work}/checkpoint")
