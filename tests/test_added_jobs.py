@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import json
 import math
 import tempfile
@@ -12,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelson.operators import incremental as I
-from keelson.plans import api_sync, records, replication
+from keelson.plans import api_sync, landing, records, replication
 from keelson.streaming.ranges import stream_ranges
 
 
@@ -92,6 +94,28 @@ def test_reactions_equal_a_walk_over_the_latest_reports(spark, folder):
     assert {tuple(r) for r in api_sync.report_reactions(spark, folder).collect()} == wanted and wanted
 
 
+def test_file_changes_equal_a_replay_of_the_files(spark, folder):
+    held, wanted = {}, set()
+    for drop in sorted(_read(folder, "csv_drops"), key=lambda r: (r["modified_at"], r["file_id"])):
+        name = drop["path"].rsplit("/", 1)[-1].rpartition("_")[0]
+        rows = [row for row in csv.reader(io.StringIO(drop["content"].removeprefix("\ufeff"), newline="")) if row]
+        if not drop["path"].lower().endswith(".csv") or name not in landing.TABLE_KEYS or not rows:
+            continue
+        header, key = rows[0], landing.TABLE_KEYS[name]
+        for record in {r[key]: r for r in (dict(zip(header, row)) for row in rows[1:]) if r.get(key)}.values():
+            new, old = {c: v for c, v in record.items() if v and c != key}, held.get((name, record[key]))
+            differing = sorted(c for c in new.keys() | (old or {}).keys() if new.get(c) != (old or {}).get(c))
+            if old is None or differing:
+                wanted.add((name, record[key], drop["file_id"], "insert" if old is None else "update", None if old is None else ",".join(differing)))
+            held[name, record[key]] = new
+    assert {tuple(r) for r in landing.file_change_feed(spark, folder).collect()} == wanted and len({op for *_, op, _ in wanted}) == 2
+    files, root = landing.csv_files(spark, folder), tempfile.mkdtemp(prefix="keelson-feed-") + "/r"
+    times = sorted(r["modified_at"] for r in _read(folder, "csv_drops"))
+    middle = F.lit(times[len(times) // 2])
+    runs = [landing.changed_records(files.where(part), root).collect() for part in (F.col("modified_at") <= middle, F.col("modified_at") > middle)]
+    assert {tuple(r) for run in runs for r in run} == wanted and all(runs)
+
+
 def _catalog(spark, *columns):
     schema = "source_system string, table_schema string, table_name string, column_name string, ordinal_position int, data_type string, numeric_precision int, numeric_scale int, key_position int"
     rows = [("s", "p", "t", name, k, kind, None, None, key) for k, (name, kind, key) in enumerate(columns)]
