@@ -183,7 +183,7 @@ def priority_slices(df: DataFrame, col: str, now, pivot_days: int, floor_days: i
     floor_us = F.unix_micros(n) - F.lit(floor_days * DAY_US)
     t = F.unix_micros(F.col(col))
     k = F.when(t > pivot_us, F.lit(0)).otherwise(F.ceil((pivot_us - t) / F.lit(width_days * DAY_US)))
-    return df.filter(t > floor_us).withColumn("slice", k.cast("int"))
+    return df.filter(F.col(col) > F.timestamp_micros(floor_us)).withColumn("slice", k.cast("int"))
 
 
 def trailing_range(df: DataFrame, col: str, as_of: str, days: int) -> DataFrame:
