@@ -78,8 +78,9 @@ def _placed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def slot_schedule(spark: SparkSession, slots_per_source: list[int]) -> DataFrame:
     """``slot``, ``source_no`` and the slot's ``rank`` among its source's slots, counted from 0.
 
-    Slot i gets the source under the i-th point of the golden-ratio sequence. The
-    point set deviates from exact shares by a few slots at most.
+    Slot i gets the source under the i-th point of the golden-ratio sequence, whose shares deviate from
+    the exact ones by a few slots at most. A source gets exactly its ``slots_per_source``: slots beyond them stay
+    empty, and those that the sequence lacks follow at the end.
     """
     total = sum(slots_per_source)
     bounds = np.cumsum(slots_per_source) / max(1, total)
@@ -97,10 +98,18 @@ def slot_schedule(spark: SparkSession, slots_per_source: list[int]) -> DataFrame
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["chunk", "slot", "source_no", "rank"])
 
     chunks = spark.range(-(-total // SLOTS_PER_CHUNK))
-    slots = chunks.mapInArrow(run, "chunk long, slot long, source_no int, rank long")
+    slots = stored(chunks.mapInArrow(run, "chunk long, slot long, source_no int, rank long"), "slots")
     before = Window.partitionBy("source_no").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = slots.groupBy("source_no", "chunk").count().withColumn("earlier", F.coalesce(F.sum("count").over(before), F.lit(0)))
-    return slots.join(earlier, ["source_no", "chunk"]).select("slot", "source_no", (F.col("rank") + F.col("earlier")).alias("rank"))
+    counts = slots.groupBy("source_no", "chunk").count()
+    earlier = counts.withColumn("earlier", F.coalesce(F.sum("count").over(before), F.lit(0)))
+    ranked = slots.join(earlier, ["source_no", "chunk"]).select("slot", "source_no", (F.col("rank") + F.col("earlier")).alias("rank"))
+    wanted = spark.createDataFrame(list(enumerate(slots_per_source)), "source_no int, wanted long")
+    given = counts.groupBy("source_no").agg(F.sum("count").alias("given"))
+    lacking = wanted.join(given, "source_no", "left").where("wanted > coalesce(given, 0)").select(
+        "source_no", F.explode(F.sequence(F.coalesce("given", F.lit(0)), F.col("wanted") - 1)).alias("rank")
+    )
+    added = lacking.select((F.lit(total) + F.col("rank")).alias("slot"), "source_no", "rank")
+    return ranked.join(wanted, "source_no").where("rank < wanted").drop("wanted").unionByName(added)
 
 
 def mix_sources(docs: DataFrame, block: int = 1024) -> tuple[DataFrame, DataFrame]:
@@ -132,20 +141,22 @@ def mix_sources(docs: DataFrame, block: int = 1024) -> tuple[DataFrame, DataFram
         int(row.target // row.source_size) * -(-row.source_size // block) + -(-int(row.target % row.source_size) // block) if row.source_size else 0
         for row in plan.orderBy("source_no").collect()
     ]
-    schedule = slot_schedule(docs.sparkSession, slots)
-    # A source may lack a few slots of the sequence; what they would hold follows at the end of the mix.
-    last = F.lit(sum(slots)) + F.col("rank")
-    return placed, taken.join(schedule, ["source_no", "rank"], "left").withColumn("slot", F.coalesce("slot", last)).drop("rank")
+    # The schedule grows with the documents, so it is never sent to every task.
+    schedule = slot_schedule(docs.sparkSession, slots).hint("merge")
+    return placed, taken.join(schedule, ["source_no", "rank"]).drop("rank")
 
 
 def mixed_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the mix takes, repeats counted, beside its source's size and target."""
+    """How many words of each document the mix takes, repeats counted, beside its source's size and target.
+
+    ``first_slot`` is where the document first stands in the mix, NULL if it is left out.
+    """
     placed, spans = mix_sources(table(spark, folder, "documents"))
-    taken = spans.groupBy("source_no", "begin").agg(F.sum("words").alias("taken"))
+    taken = spans.groupBy("source_no", "begin").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     with_words = placed.withColumn("key", F.when(F.col("size") > 0, F.col("begin")))
     taken = taken.withColumnRenamed("begin", "key")
     return with_words.join(taken, ["source_no", "key"], "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot"
     )
 
 
@@ -153,17 +164,19 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix as rows with the columns of ``docs``, a repeated document once per pass.
 
     A document that the mix takes only in part keeps the words taken, one space apart,
-    and its ``n_chars`` follows. Documents that it does not take are left out.
+    and its ``n_chars`` follows. Documents that it does not take are left out. The rows are in the
+    order of the schedule, so any stretch of them holds the sources close to their shares.
     """
     placed, spans = mix_sources(docs)
-    copies = spans.groupBy("source_no", "begin", "copy").agg(F.sum("words").alias("words"), F.min("skip").alias("skip"))
+    copies = spans.groupBy("source_no", "begin", "copy").agg(F.sum("words").alias("words"), F.min("skip").alias("skip"), F.min("slot").alias("slot"))
     taken = placed.join(copies, ["source_no", "begin"]).where("size > 0")
     taken = taken.groupBy(F.col("doc_id").alias("_doc_id"), F.col("size").alias("_taken_size")).agg(
-        F.collect_list(F.struct("skip", "words")).alias("_spans")
+        F.collect_list(F.struct("skip", "words", "slot")).alias("_spans")
     )
     same = docs.withColumn("_size", F.regexp_count("text", F.lit(WORD)).cast("long")).dropDuplicates(["doc_id", "_size"])
     rows = same.join(taken, (F.col("doc_id") == F.col("_doc_id")) & (F.col("_size") == F.col("_taken_size")))
     rows = rows.withColumn("_span", F.explode("_spans"))
     part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.col("_span.skip").cast("int") + 1, F.col("_span.words").cast("int")), " ")
     rows = rows.withColumn("text", F.when(F.col("_span.words") == F.col("_size"), F.col("text")).otherwise(part))
-    return rows.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    rows = rows.withColumn("n_chars", F.length("text").cast("long"))
+    return rows.repartitionByRange("_span.slot", "_doc_id").sortWithinPartitions("_span.slot", "_doc_id").select(*docs.columns)

@@ -214,6 +214,29 @@ def test_mix_reaches_its_targets(docs, texts):
     assert again == sum(row[1] for row in by_source)
 
 
+def test_schedule_equals_the_golden_ratio_sequence(spark):
+    wanted, total = [700, 0, 250, 1, 49], 1000
+    got = {(r.source_no, r["rank"]): r.slot for r in mixing.slot_schedule(spark, wanted).collect()}
+    assert sorted(got) == [(k, rank) for k, n in enumerate(wanted) for rank in range(n)]
+    given = [0] * len(wanted)
+    for slot in range(total):
+        point = slot * mixing.GOLDEN % 2**64 / 2**64
+        source = next(k for k in range(len(wanted)) if point < sum(wanted[: k + 1]) / total)
+        if given[source] < wanted[source]:
+            assert got[source, given[source]] == slot
+        given[source] += 1
+    assert all(slot >= total for (source, rank), slot in got.items() if rank >= given[source])
+
+
+def test_every_stretch_of_the_mix_holds_all_sources(spark):
+    rows = [(k, f"word{k} " * 40, f"s{k % 3}", 0) for k in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    mixed = [r.source for r in mixing.mixed_documents(docs).collect()]
+    share = lambda part, name: part.count(name) / len(part)
+    for at in range(0, len(mixed) - 1000, 500):
+        assert all(abs(share(mixed[at : at + 1000], name) - share(mixed, name)) < 0.08 for name in ("s0", "s1", "s2"))
+
+
 def test_quality_counts_and_votes(docs, texts):
     got = {r.doc_id: r for r in quality_votes.judge_quality(docs).collect()}
     for k, text in enumerate(texts):
