@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelson.llm.storage import stored
+from keelson.llm.storage import brought_back, set_aside, stored
 from keelson.tables import table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -167,6 +167,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     and its ``n_chars`` follows. Documents that it does not take are left out. The rows are in the
     order of the schedule, so any stretch of them holds the sources close to their shares.
     """
+    used, columns = ("doc_id", "text", "source", "n_chars"), docs.columns
+    docs = set_aside(docs, used)
     placed, spans = mix_sources(docs)
     copies = spans.groupBy("source_no", "begin", "copy").agg(F.sum("words").alias("words"), F.min("skip").alias("skip"), F.min("slot").alias("slot"))
     taken = placed.join(copies, ["source_no", "begin"]).where("size > 0")
@@ -179,4 +181,4 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.col("_span.skip").cast("int") + 1, F.col("_span.words").cast("int")), " ")
     rows = rows.withColumn("text", F.when(F.col("_span.words") == F.col("_size"), F.col("text")).otherwise(part))
     rows = rows.withColumn("n_chars", F.length("text").cast("long"))
-    return rows.repartitionByRange("_span.slot", "_doc_id").sortWithinPartitions("_span.slot", "_doc_id").select(*docs.columns)
+    return rows.repartitionByRange("_span.slot", "_doc_id").sortWithinPartitions("_span.slot", "_doc_id").select(*brought_back(rows, columns, used))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.storage import returning_memory, shuffle_partitions
+from keelson.llm.storage import brought_back, returning_memory, set_aside, shuffle_partitions
 from keelson.tables import table
 
 FACTOR = np.uint64(0xD6E8FEB86659FD93)
@@ -186,11 +186,13 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
 def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """``docs`` with every word removed that lies in a window of ``window`` words found earlier.
 
-    Adds ``n_words`` and ``n_removed``. A changed text keeps its other words, one space
+    Adds ``n_words`` and ``n_removed``, in place of columns with these names. A changed text keeps its other words, one space
     apart; an unchanged one stays as it is. Windows are judged on the input, so of several
     copies only the earliest stays whole. ``doc_id`` must be unique: rows that share one
     count as one place and lose the same words. A NULL text has no words and stays NULL.
     """
+    used, columns = ("doc_id", "text"), [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    docs = set_aside(docs.select(*[f"`{c}`" for c in columns]), used)
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long")).withColumn("text", F.col("text").cast("string"))
     spans = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list("first").alias("_first"), F.collect_list("last").alias("_last"))
     joined = docs.join(spans, "doc_id", "left")
@@ -219,7 +221,8 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, [*names, "n_words", "n_removed"])
 
     schema = joined.select(*names).withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
-    return joined.mapInArrow(returning_memory(cut), schema)
+    result = joined.mapInArrow(returning_memory(cut), schema)
+    return result.select(*brought_back(result, columns, used), "n_words", "n_removed")
 
 
 def length_if_cut() -> Column:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import ctypes
 import functools
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from keelson.tables import work_dir
 
@@ -23,6 +24,17 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def set_aside(docs: DataFrame, used: Sequence[str]) -> DataFrame:
+    """``docs`` with the columns ``used`` and one struct of all others, so that no name can clash with an operator's own."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*[c for c in docs.columns if c in used], (F.struct(*others) if others else F.lit(0)).alias("set_aside"))
+
+
+def brought_back(docs: DataFrame, columns: Sequence[str], used: Sequence[str]) -> list[Column]:
+    """The original ``columns`` of a frame that :func:`set_aside` has changed."""
+    return [docs[c] if c in used else docs["set_aside"][c].alias(c) for c in columns]
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """The session's number of shuffle partitions, which grows with the cluster and its data."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

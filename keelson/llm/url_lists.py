@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.storage import brought_back, set_aside
 from keelson.tables import table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -53,7 +54,7 @@ def listed(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataFrame:
-    """Adds ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages``.
+    """Adds ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages``, in place of columns with these names.
 
     ``rules`` has ``verdict``, ``host`` and ``path``, canonical and without repeats.
     A rule fits its host and all subdomains if the URL's path starts with the rule's.
@@ -84,13 +85,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     possible = keys.where(may_be_listed(F.xxhash64("rule", "host_length")))
     exact = possible.join(rules, ["rule", "host_length"])
     longest = exact.groupBy("url").agg(F.max(F.struct(F.length("rule"), "host_length", "rule", "listed_verdict")).alias("best"))
-    return (
-        with_host_and_path(pages)
+    columns = [c for c in pages.columns if c not in ("url", "host", "path", "rule", "verdict")]
+    judged = (
+        with_host_and_path(set_aside(pages.select("url", *[f"`{c}`" for c in columns]), ["url"]))
         .join(longest, "url", "left")
         .withColumn("rule", F.col("best.rule"))
         .withColumn("verdict", F.coalesce("best.listed_verdict", F.lit(otherwise)))
-        .drop("best")
     )
+    return judged.select(*brought_back(judged, [c for c in pages.columns if c in ("url", *columns)], ["url"]), "host", "path", "rule", "verdict")
 
 
 def page_verdicts(spark: SparkSession, folder: str, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
