@@ -9,15 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.llm import mixing, packing, repeated_passages, simhash, toxicity
-from keelson.llm.storage import stored
+from keelson.llm.storage import brought_back, set_aside, stored
 from keelson.llm.token_counts import tokenizer_path
 from keelson.tables import table
 
+#: Columns of the documents that stages read or change; all others pass through untouched.
+USED = ("doc_id", "text", "source", "n_chars")
+
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose expected severity stays below the limit."""
-    judged = toxicity.with_severity(docs, table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
-    return judged.where("NOT toxic").select(*docs.columns)
+    judged = toxicity.with_severity(set_aside(docs, USED), table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+    return judged.where("NOT toxic").select(*brought_back(judged, docs.columns, USED))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,9 +32,9 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 20 words or more that stand earlier; those left without words go."""
-    cut = repeated_passages.without_repeats(docs)
+    cut = repeated_passages.without_repeats(set_aside(docs, USED))
     changed = cut.withColumn("n_chars", repeated_passages.length_if_cut())
-    return changed.where("n_words = 0 OR n_removed < n_words").select(*docs.columns)
+    return changed.where("n_words = 0 OR n_removed < n_words").select(*brought_back(changed, docs.columns, USED))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
