@@ -233,8 +233,10 @@ def narrowed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Columns without any value are left out, so that they appear once they hold one.
     """
-    read_back = lambda c, kind: F.coalesce(F.col(c) == plain_number(F.col(c).try_cast(kind).cast("string")), F.lit(False))
-    same = lambda c, kind: F.coalesce(F.bool_and(F.when(F.col(c).isNotNull(), read_back(c, kind))), F.lit(False))
+    # Plain digits, of which a fraction holds 15 exactly.
+    short = lambda c: F.col(c).rlike(r"^(0|-?[1-9][0-9]*|-?(0|[1-9][0-9]*)\.[0-9]*[1-9])\z") & (F.length(c) <= 15)
+    exact = {"bigint": lambda c: F.coalesce(F.col(c) == F.col(c).try_cast("bigint").cast("string"), F.lit(False)), "double": short}
+    same = lambda c, kind: F.coalesce(F.bool_and(F.when(F.col(c).isNotNull(), exact[kind](c))), F.lit(False))
     values = lambda c: (F.count(c) > 0).alias(f"{c}_any")
     fits = [f(c) for c in columns for f in (values, lambda c: same(c, "bigint").alias(f"{c}_bigint"), lambda c: same(c, "double").alias(f"{c}_double"))]
     found = rows.agg(*fits).first()

@@ -99,7 +99,7 @@ def attribute_columns(rows: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def evolving_attributes_sync(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+def evolving_attributes_sync(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
     """Each account's JSON attributes as columns of a stored table, synced in batches of the feed."""
     log = table(spark, folder, "change_log").where("source_table = 'accounts'")
     root = work_dir(spark, "account-attributes")
