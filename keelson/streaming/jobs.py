@@ -14,12 +14,15 @@ from keelson.streaming.ranges import stream_ranges
 from keelson.streaming.replication import replicate_stream
 from keelson.tables import table, work_dir
 
+#: Size of a batch of change files. Each batch has a fixed cost, so small files are taken together.
+BATCH_BYTES = 512 * 1024 * 1024
+
 
 def change_stream_replication(spark: SparkSession, folder: str) -> DataFrame:
     """The change feed replicated as a stream; final rows equal the batch replica."""
     path = f"{folder.rstrip('/')}/change_log.parquet"
     schema = table(spark, folder, "change_log").schema
-    handler = replicate_stream(spark, path, schema, work_dir(spark, "change-stream"), max_files_per_trigger=1)
+    handler = replicate_stream(spark, path, schema, work_dir(spark, "change-stream"), max_bytes_per_trigger=BATCH_BYTES)
     return handler.replica(spark).select(*REPLICA_COLUMNS)
 
 

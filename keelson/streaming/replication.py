@@ -57,6 +57,7 @@ def replicate_stream(
     schema: T.StructType,
     work: str,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> ChangeStreamReplicator:
     """Replicate the Parquet change files available in ``source``, then stop.
 
@@ -64,13 +65,16 @@ def replicate_stream(
     as the only file of its folder).
 
     Runs with ``availableNow``: every file present at start is processed, in
-    batches of at most ``max_files_per_trigger`` files, and the stream ends.
+    batches of at most ``max_files_per_trigger`` files or, where that is not given,
+    about ``max_bytes_per_trigger`` bytes, and the stream ends.
     Calling it again with the same ``work`` folder resumes after the last
     finished batch, so files that arrived since are applied exactly once.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     fs, p = _fs(spark, source)
     if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
         reader = reader.option("pathGlobFilter", p.getName())

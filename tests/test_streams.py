@@ -10,6 +10,7 @@ from pyspark.sql import functions as F, Window
 from keelson.operators import changes as C
 from keelson.plans import replication as R
 from keelson.sources.replica import saved_state
+from keelson.streaming import jobs
 from keelson.streaming.ranges import stream_ranges
 from keelson.streaming.replication import replicate_stream
 from keelson.tables import table
@@ -82,3 +83,19 @@ def test_range_stream_resumes_without_loss_or_repeat(spark, sf001):
     assert n_first > 0
     assert out.count() == rows.count() == out.select("row_id").distinct().count()
     assert out.filter(F.col("range_lo") != F.floor(F.col("row_id") / 1000) * 1000).count() == 0
+
+
+def test_small_change_files_share_a_batch(spark, monkeypatch):
+    folder, work = tempfile.mkdtemp(prefix="keelson-small-files-"), tempfile.mkdtemp(prefix="keelson-shared-batch-")
+    log = "change_id long, source_table string, record_id long, line_no int, op string, seq long, name string, status string, amount decimal(18,2), quantity int, updated_at timestamp, attrs string, set_cols array<string>"
+    for k in range(5):
+        row = (k, "accounts", k % 2, None, "upsert", k, f"name {k}", None, None, None, None, None, None)
+        spark.createDataFrame([row], log).coalesce(1).write.mode("append").parquet(f"{folder}/change_log.parquet")
+    monkeypatch.setattr(jobs, "work_dir", lambda *_: work)
+    replica = jobs.change_stream_replication(spark, folder)
+    assert sorted((r.record_id, r.name) for r in replica.collect()) == [(0, "name 4"), (1, "name 3")]
+    assert saved_state(spark, f"{work}/state").run == 1
+    # A stream with a small bound takes the same files in several batches.
+    handler = replicate_stream(spark, f"{folder}/change_log.parquet", table(spark, folder, "change_log").schema, f"{work}/bounded", max_bytes_per_trigger=1)
+    assert sorted((r.record_id, r.name) for r in handler.replica(spark).collect()) == [(0, "name 4"), (1, "name 3")]
+    assert saved_state(spark, handler.state).run == 5
