@@ -88,11 +88,18 @@ ATTRIBUTES = ("score", "tier", "tags", "geo")
 
 
 def attribute_columns(rows: DataFrame, *keep: str) -> DataFrame:
-    """The members of each row's JSON ``attrs`` as text columns after those to ``keep``."""
-    member = lambda name, kind: F.try_variant_get(F.try_parse_json("attrs"), f"$.{name}", kind)
-    return rows.select(
+    """The members of each row's JSON ``attrs`` as text columns after those to ``keep``.
+
+    Each step is a column of its own, so that a text is parsed once for all members.
+    """
+    member = lambda name, kind: F.try_variant_get("_json", f"$.{name}", kind)
+    written = F.from_json("attrs", "map<string,string>")["score"]
+    parsed = rows.select(*keep, F.try_parse_json("attrs").alias("_json"), written.alias("_written"))
+    scores = parsed.withColumn("_score", member("score", "variant"))
+    kinds = scores.withColumn("_kind", S.json_value_kind(F.col("_score"), F.col("_written")))
+    return kinds.select(
         *keep,
-        S.member_text("attrs", "score").alias("score"),
+        S.member_text(F.col("_score"), F.col("_kind"), F.col("_written")).alias("score"),
         member("tier", "string").alias("tier"),
         pack_json(member("tags", "variant")).alias("tags"),
         pack_json(member("geo", "variant")).alias("geo"),
@@ -303,7 +310,7 @@ def schema_drift_sync(spark: SparkSession, folder: str) -> DataFrame:
     month = F.trunc(F.to_date("committed_at"), "month")
     log = table(spark, folder, "change_log").select("change_id", "attrs", month.alias("batch_month"))
     root = work_dir(spark, "drifting-attributes")
-    members = stored(attribute_columns(log.where("attrs IS NOT NULL").dropDuplicates(["change_id"]), "change_id", "batch_month"), "attributes")
+    members = stored(attribute_columns(log.where("attrs IS NOT NULL").dropDuplicates(["change_id"]), "change_id", "batch_month"), "attributes", "batch_month")
     for batch in members.select("batch_month").distinct().orderBy("batch_month").collect():
         own = members.where(F.col("batch_month").eqNullSafe(F.lit(batch[0])))
         sync_step(root, S.narrowed(own, ATTRIBUTES), ["change_id"], append=True)

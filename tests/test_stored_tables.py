@@ -17,6 +17,7 @@ from keelson.operators import changes as C
 from keelson.operators.schema import plain_number
 from keelson.operators.versions import row_versions
 from keelson.plans import api_sync, invoices, landing, replication, user_tables
+from keelson.plans.replication import attribute_columns
 from keelson.sources.replica import sync_step
 from keelson.tables import table
 from tests.compare import canonical
@@ -232,3 +233,9 @@ def test_rows_with_a_null_in_their_key_are_replaced(spark):
     rows = lambda value: spark.createDataFrame([(1, None, value)], "id int, line int, v string")
     sync_step(root, rows("a"), ["id", "line"])
     assert [tuple(r) for r in sync_step(root, rows("b"), ["id", "line"]).collect()] == [(1, None, "b")]
+
+
+def test_attributes_are_parsed_once(spark, capsys):
+    attribute_columns(spark.range(1).select("id", F.col("id").cast("string").alias("attrs")), "id").explain()
+    plan = capsys.readouterr().out.lower().replace("_", "")
+    assert (plan.count("parsejson("), plan.count("jsontostructs(") + plan.count("fromjson(")) == (1, 1)
